@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.plans import ingest, summaries
+from crashlens.operators.versions import as_of, conflicting_versions, latest_by_key, merge_latest
+from crashlens.plans import analytics, history, ingest, quality, summaries
 from crashlens.sources import storage
 from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS
 from crashlens.sources.raw import CrashData
@@ -206,3 +207,196 @@ def export_summaries_jdbc(spark: SparkSession, data_dir: str, url: str | None =
     result = summaries.crashes_per_hour(CrashData(spark, data_dir).crashes())
     return roundtrip(result, table, url).orderBy(*ORDERS["crashes_per_hour"]())
 
+
+
+# Analytics over the typed tables ---------------------------------------------
+
+
+def borough_year_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.borough_year_casualties(CrashData(spark, data_dir).crashes())
+
+
+def factor_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.factor_rank_by_year(CrashData(spark, data_dir).crashes())
+
+
+def vehicles_per_crash_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return analytics.vehicles_per_crash_distribution(data.crashes(), data.raw_vehicles)
+
+
+def pedestrian_casualties_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.pedestrian_casualties_by_hour(CrashData(spark, data_dir).persons())
+
+
+def safety_equipment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.safety_equipment_outcomes(CrashData(spark, data_dir).persons())
+
+
+def age_group_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.age_group_injuries(CrashData(spark, data_dir).persons())
+
+
+def driver_license_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return analytics.driver_license_risk(data.vehicles(), data.crashes())
+
+
+def vehicle_age_at_crash(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.vehicle_age_at_crash(CrashData(spark, data_dir).vehicles())
+
+
+def crashes_without_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return analytics.crashes_without_vehicles(data.crashes(), data.raw_vehicles)
+
+
+def coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.coordinate_quality(CrashData(spark, data_dir).crashes())
+
+
+def daily_crashes_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_crashes_rolling(CrashData(spark, data_dir).crashes())
+
+
+def year_over_year_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.year_over_year_monthly(CrashData(spark, data_dir).crashes())
+
+
+def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekday_hour_heatmap(CrashData(spark, data_dir).crashes())
+
+
+def borough_month_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.borough_month_share(CrashData(spark, data_dir).crashes())
+
+
+def top_streets_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_streets_by_borough(CrashData(spark, data_dir).crashes())
+
+
+def crash_severity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.crash_severity_cube(CrashData(spark, data_dir).crashes())
+
+
+def factor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.factor_pairs(CrashData(spark, data_dir).crashes())
+
+
+def hotspot_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.hotspot_grid_cells(CrashData(spark, data_dir).crashes_with_coordinate_text())
+
+
+# Versions and cross-feed views -------------------------------------------------
+
+
+def latest_crash_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the current (latest landed) raw record of every crash."""
+    current = latest_by_key(CrashData(spark, data_dir).raw_crashes, "collision_id")
+    return storage.publish_snapshot(current, f"{storage.warehouse(spark, data_dir)}/current/crashes")
+
+
+def latest_person_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the current (latest landed) raw record of every person."""
+    current = latest_by_key(CrashData(spark, data_dir).raw_persons, "unique_id")
+    return storage.publish_snapshot(current, f"{storage.warehouse(spark, data_dir)}/current/persons")
+
+
+def crash_state_as_of(spark: SparkSession, data_dir: str, moment: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Every crash record as it stood at ``moment``, from arrival times."""
+    return as_of(CrashData(spark, data_dir).raw_crashes, "collision_id", moment)
+
+
+def upsert_crashes_incremental(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Build the current-state crash table from rows landed before ``cutoff``,
+    then merge the later rows into it as upserts keyed by collision_id.
+
+    Both steps write a committed snapshot; a rerun after a stop rebuilds the
+    merge from the stored base, and merging the same rows again changes
+    nothing because a row replaces the stored one only when it is later.
+    """
+    raw = CrashData(spark, data_dir).raw_crashes
+    moment = F.lit(cutoff).cast("timestamp")
+    root = f"{storage.warehouse(spark, data_dir)}/upsert/crashes"
+    base = storage.publish_snapshot(latest_by_key(raw.where(F.col("landed_at") < moment), "collision_id"), f"{root}/base")
+    merged = merge_latest(base, raw.where(F.col("landed_at") >= moment), "collision_id")
+    return storage.publish_snapshot(merged, f"{root}/current")
+
+
+def conflicting_crash_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conflicting_versions(CrashData(spark, data_dir).raw_crashes, "collision_id")
+
+
+def injury_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return history.injury_by_vehicle_type(data.raw_persons, data.raw_vehicles)
+
+
+def occupancy_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return history.occupancy_mismatch(data.raw_vehicles, data.raw_persons)
+
+
+def casualty_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return history.casualty_reconciliation(data.raw_crashes, data.raw_persons)
+
+
+def fatal_crash_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return history.fatal_crash_details(data.raw_crashes, data.raw_vehicles, data.raw_persons)
+
+
+def crash_person_vehicle_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return history.crash_person_vehicle_wide(data.raw_persons, data.raw_vehicles, data.raw_crashes)
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    data = CrashData(spark, data_dir)
+    return {"crash_reports": data.raw_crashes, "vehicle_reports": data.raw_vehicles, "person_reports": data.raw_persons}
+
+
+def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_row_report(_raw_tables(spark, data_dir))
+
+
+def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return quality.orphan_records(data.raw_crashes, data.raw_vehicles, data.raw_persons)
+
+
+def normalize_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.normalize_vehicle_types(CrashData(spark, data_dir).raw_vehicles)
+
+
+def intersection_counts_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.intersection_counts_normalized(CrashData(spark, data_dir).raw_crashes)
+
+
+def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.field_completeness(_raw_tables(spark, data_dir))
+
+
+def na_token_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.na_token_census(_raw_tables(spark, data_dir))
+
+
+def value_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return quality.value_range_violations(data.crashes(), data.vehicles(), data.persons())
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.feed_freshness(_raw_tables(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(_raw_tables(spark, data_dir))
+
+
+def feed_arrival_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.feed_arrival_daily(_raw_tables(spark, data_dir))

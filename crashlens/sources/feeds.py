@@ -150,17 +150,20 @@ def normalize_years(years: Iterable[int] | None) -> list[int]:
     return sorted({int(y) for y in years})
 
 
-def typed_feed(raw: DataFrame, spec: FeedSpec, years: Iterable[int] | None = DEFAULT_YEARS) -> DataFrame:
+def typed_feed(
+    raw: DataFrame, spec: FeedSpec, years: Iterable[int] | None = DEFAULT_YEARS, extra: dict[str, Column] | None = None
+) -> DataFrame:
     """Typed rows of a raw feed whose crash date parses to a year in ``years``.
 
     Repeated rows and revisions are kept; undated rows are dropped; a bad
     time becomes NULL; junk integer text fails the job.  ``years=None``
-    keeps every dated row.
+    keeps every dated row.  ``extra`` adds columns computed from the raw row.
     """
     check_required_columns(raw, spec)
     year = F.year(parse_date(F.col("crash_date")))
     cols = [typed_expression(r, k, n).alias(n) for n, r, k in spec.columns]
-    out = raw.select(*cols, year.alias("year"))
+    more = [c.alias(n) for n, c in (extra or {}).items()]
+    out = raw.select(*cols, year.alias("year"), *more)
     if years is None:
         return out.where(F.col("year").isNotNull())
     return out.where(F.col("year").isin(normalize_years(years)))

@@ -88,5 +88,10 @@ class CrashData:
     def persons(self, years=DEFAULT_YEARS) -> DataFrame:
         return self.typed("persons", years)
 
+    def crashes_with_coordinate_text(self, years=DEFAULT_YEARS) -> DataFrame:
+        """Typed crash rows that also carry the raw coordinate text (``lat_text``, ``lon_text``)."""
+        extra = {"lat_text": F.col("latitude"), "lon_text": F.col("longitude")}
+        return typed_feed(self.raw_crashes, CRASHES, years, extra=extra)
+
     def load_requests(self) -> DataFrame:
         return self.raw("load_requests")
