@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.versions import as_of, conflicting_versions, latest_by_key, merge_latest
-from crashlens.plans import analytics, history, ingest, quality, summaries
+from crashlens.plans import analytics, approximate, history, ingest, learning, network, quality, summaries
 from crashlens.sources import storage
 from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS
 from crashlens.sources.raw import CrashData
@@ -400,3 +400,49 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_arrival_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_arrival_daily(_raw_tables(spark, data_dir))
+
+
+# Approximate answers, samples and the street network ---------------------------
+
+
+def approx_distinct_collisions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_collisions_by_month(CrashData(spark, data_dir).crashes())
+
+
+def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_age_quantiles(CrashData(spark, data_dir).persons())
+
+
+def approx_top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_streets(CrashData(spark, data_dir).crashes())
+
+
+def sample_crashes_by_borough(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    return approximate.sample_crashes_by_borough(CrashData(spark, data_dir).crashes(), fraction, seed)
+
+
+def street_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.street_graph_components(CrashData(spark, data_dir).raw_crashes)
+
+
+def intersection_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.intersection_pagerank(CrashData(spark, data_dir).raw_crashes)
+
+
+# Learned models -----------------------------------------------------------------
+
+
+def injury_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.injury_risk_classifier(CrashData(spark, data_dir).crashes())
+
+
+def person_injury_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.person_injury_classifier(CrashData(spark, data_dir).persons())
+
+
+def crash_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.crash_count_forecast(CrashData(spark, data_dir).crashes())
+
+
+def crash_hotspot_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.crash_hotspot_kmeans(CrashData(spark, data_dir).crashes())
