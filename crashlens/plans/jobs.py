@@ -15,6 +15,7 @@ from crashlens.plans import analytics, approximate, history, ingest, learning, n
 from crashlens.sources import storage
 from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS
 from crashlens.sources.raw import CrashData
+from crashlens.streaming import jobs as streams
 
 SUMMARY_NAMES = ("crashes_per_hour", "dataset_overview", "crash_profile", "top_intersections")
 DASHBOARD_NAMES = ("overall_totals", "vehicle_type_mix", "top_contributing_factors", "monthly_trend")
@@ -446,3 +447,69 @@ def crash_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crash_hotspot_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.crash_hotspot_kmeans(CrashData(spark, data_dir).crashes())
+
+
+# Streaming ------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    root = f"{storage.warehouse(spark, data_dir)}/streams/{name}"
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def _raw_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    schema = CrashData(spark, data_dir).raw(table).schema
+    return streams.feed_stream(spark, data_dir, f"{table}.parquet", schema)
+
+
+def stream_ingest_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the crash feed into the typed year-partitioned crash table."""
+    out, checkpoint = _stream_dirs(spark, data_dir, "ingest_crashes")
+    streams.ingest_crash_stream(_raw_stream(spark, data_dir, "crash_reports"), out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def stream_latest_crash_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the current record of every crash up to date as feed rows arrive."""
+    out, checkpoint = _stream_dirs(spark, data_dir, "latest_crash_state")
+    streams.latest_state_stream(_raw_stream(spark, data_dir, "crash_reports"), out, checkpoint)
+    return storage.read_snapshot(spark, out)
+
+
+def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running crash and injured counts per one-hour event-time window."""
+    out, checkpoint = _stream_dirs(spark, data_dir, "hourly_counts")
+    streams.hourly_counts_stream(_raw_stream(spark, data_dir, "crash_reports"), out, checkpoint)
+    return storage.read_snapshot(spark, out).orderBy("window_start")
+
+
+def stream_fatal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per fatal crash, at the first fatal record to arrive."""
+    out, checkpoint = _stream_dirs(spark, data_dir, "fatal_alerts")
+    streams.fatal_alert_stream(_raw_stream(spark, data_dir, "crash_reports"), out, checkpoint)
+    return spark.read.schema(f"{streams.ALERT_DDL}, batch bigint").parquet(out).drop("batch")
+
+
+def stream_late_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route arriving person rows to an on-time table or a quarantine table; return the quarantine."""
+    out, checkpoint = _stream_dirs(spark, data_dir, "late_row_quarantine")
+    streams.late_row_quarantine_stream(_raw_stream(spark, data_dir, "person_reports"), f"{out}/on_time", f"{out}/quarantine", checkpoint)
+    return spark.read.schema(f"{streams.QUARANTINE_DDL}, batch bigint").parquet(f"{out}/quarantine").drop("batch")
+
+
+def stream_dedupe_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass on each person record once, at its first arrival."""
+    out, checkpoint = _stream_dirs(spark, data_dir, "dedupe_persons")
+    raw = _raw_stream(spark, data_dir, "person_reports")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in raw.schema.fields)
+    streams.dedupe_stream(raw, out, checkpoint, ddl)
+    return spark.read.schema(f"{ddl}, batch bigint").parquet(out).drop("batch")
+
+
+def stream_person_crash_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of arriving person and crash rows of one collision within 30 days of arrival."""
+    out, checkpoint = _stream_dirs(spark, data_dir, "person_crash_join")
+    persons = _raw_stream(spark, data_dir, "person_reports")
+    crashes = _raw_stream(spark, data_dir, "crash_reports")
+    streams.person_crash_join_stream(persons, crashes, out, checkpoint)
+    return spark.read.parquet(out)

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 WAREHOUSE_SETTING = "spark.crashlens.warehouse"
+# Version of the stored layout; a new layout never reads tables of an old one.
+LAYOUT = "layout-1"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,7 +48,7 @@ def shared_root(spark: SparkSession) -> str:
 def warehouse(spark: SparkSession, data_dir: str) -> str:
     """Folder holding the tables derived from one data directory."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/{digest}"
+    return f"{shared_root(spark)}/{LAYOUT}/{digest}"
 
 
 def scratch(spark: SparkSession, label: str) -> str:
