@@ -26,6 +26,11 @@ def medium_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     from crashlens.session import build_session

@@ -14,3 +14,12 @@ def test_matches_reference(spark, medium_dir, name):
     columns, expected = duckdb_rows(medium_dir, reference_sql.statement(name))
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("name", reference_sql.available())
+def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    result = getattr(jobs, name)(spark, odd_dir)
+    columns, expected = duckdb_rows(odd_dir, reference_sql.statement(name))
+    assert result.columns == columns
+    assert_same_rows(result.collect(), expected)
