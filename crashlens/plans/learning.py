@@ -56,8 +56,8 @@ def crash_features(crashes: DataFrame) -> DataFrame:
     )
 
 
-def injury_risk_classifier(crashes: DataFrame) -> DataFrame:
-    """Chance that a crash injures someone, learned on 2012-2021, scored on 2022-2023."""
+def scored_crashes(crashes: DataFrame) -> DataFrame:
+    """Scored crash rows of 2022-2023 with their label, from a model fitted on 2012-2021."""
     features = crash_features(crashes.where(F.col("injured").isNotNull())).withColumn(
         "label", (F.col("injured") > 0).cast("double")
     )
@@ -66,9 +66,12 @@ def injury_risk_classifier(crashes: DataFrame) -> DataFrame:
     train = features.where(F.col("year").between(*TRAIN_YEARS))
     score = features.where(F.col("year").between(*SCORE_YEARS))
     model = _categorical_pipeline(categorical, ["vehicle_slots"], "label").fit(train)
-    return model.transform(score).select(
-        "collision_id", "year", vector_to_array("probability")[1].alias("probability")
-    )
+    return model.transform(score).withColumn("probability", vector_to_array("probability")[1])
+
+
+def injury_risk_classifier(crashes: DataFrame) -> DataFrame:
+    """Chance that a crash injures someone, learned on 2012-2021, scored on 2022-2023."""
+    return scored_crashes(crashes).select("collision_id", "year", "probability")
 
 
 def person_features(persons: DataFrame) -> DataFrame:
@@ -88,16 +91,21 @@ def person_features(persons: DataFrame) -> DataFrame:
     )
 
 
-def person_injury_classifier(persons: DataFrame) -> DataFrame:
-    """Chance that a person is injured or killed, from pre-crash attributes only."""
+def scored_persons(persons: DataFrame) -> DataFrame:
+    """Scored person rows of 2022-2023 with their label, from a model fitted on 2012-2021."""
     features = person_features(persons).withColumn(
-        "label", F.col("person_inj").isin("Injured", "Killed").cast("double")
-    ).withColumn("label", F.coalesce("label", F.lit(0.0)))
+        "label", F.coalesce(F.col("person_inj").isin("Injured", "Killed").cast("double"), F.lit(0.0))
+    )
     categorical = ["person_type", "sex", "ejection", "safety_equip", "pos_in_vhc", "age_band", "hour", "weekday"]
     train = features.where(F.col("year").between(*TRAIN_YEARS))
     score = features.where(F.col("year").between(*SCORE_YEARS))
     model = _categorical_pipeline(categorical, [], "label").fit(train)
-    return model.transform(score).select("unique_id", "year", vector_to_array("probability")[1].alias("probability"))
+    return model.transform(score).withColumn("probability", vector_to_array("probability")[1])
+
+
+def person_injury_classifier(persons: DataFrame) -> DataFrame:
+    """Chance that a person is injured or killed, from pre-crash attributes only."""
+    return scored_persons(persons).select("unique_id", "year", "probability")
 
 
 def crash_count_forecast(crashes: DataFrame, target_year: int = 2022, history_years: int = 3) -> DataFrame:

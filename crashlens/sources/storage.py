@@ -25,7 +25,7 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WAREHOUSE_SETTING = "spark.crashlens.warehouse"
@@ -127,6 +127,15 @@ def has_snapshot(spark: SparkSession, table_path: str) -> bool:
 # Year-partitioned tables -----------------------------------------------------
 
 
+def list_files(spark: SparkSession, path: str) -> set[str]:
+    """Names of the data files directly in ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return set()
+    names = (str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isFile())
+    return {n for n in names if not n.startswith((".", "_"))}
+
+
 def replace_years(
     df: DataFrame,
     table_path: str,
@@ -140,31 +149,38 @@ def replace_years(
     are overwritten through dynamic partition overwrite in one write; years
     never requested keep their files.  A requested year without rows is
     overwritten with an empty partition so it ends empty.  Returns the row
-    count written per requested year, observed during the same write.
+    count of every requested year after the write.
 
     Rows are shuffled on (year, a hash of the whole row) so that each year
     is written by ``files_per_year`` tasks: one busy year never lands in a
     single task, and the table does not get one file per year per input split.
     The hash is deterministic, so a retried task writes the same rows.
+
+    Which years received rows is read from the file listing: every file the
+    write commits carries the job's unique id in its name, so a requested
+    year whose file names did not change received no rows.  This needs no
+    second pass over the input.
     """
     spark = df.sparkSession
-    observation = Observation(f"rows_per_year_{uuid.uuid4().hex[:8]}")
-    metrics = [F.count_if(F.col("year") == y).alias(str(y)) for y in years] or [F.count(F.lit(1)).alias("all")]
-    observed = df.observe(observation, *metrics)
+    before = {y: list_files(spark, f"{table_path}/year={y}") for y in years}
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_year))
     (
-        observed.repartition(F.col("year"), spread)
+        df.repartition(F.col("year"), spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(table_path)
     )
-    counts = {int(k): int(v) for k, v in observation.get.items() if k != "all"}
-    empty_years = [y for y in years if counts.get(y, 0) == 0]
-    if empty_years:
+    untouched = [y for y in years if list_files(spark, f"{table_path}/year={y}") in (before[y], set())]
+    if untouched:
         empty = spark.createDataFrame([], empty_schema_ddl).drop("year")
-        for y in empty_years:
+        for y in untouched:
             empty.write.mode("overwrite").parquet(f"{table_path}/year={y}")
+    # Rows per requested year, read back: the query reads no data column, only
+    # Parquet footers, so it costs little more than the listing.
+    counts = {y: 0 for y in years}
+    written = read_year_table(spark, table_path, empty_schema_ddl).where(F.col("year").isin(years))
+    counts |= {int(r["year"]): int(r["count"]) for r in written.groupBy("year").count().collect()}
     return counts
 
 
