@@ -60,9 +60,11 @@ def parse_date(c: str | Column) -> Column:
 def parse_time(c: str | Column) -> Column:
     """``H:mm`` or ``HH:mm`` text to ``HH:mm:ss``; NULL when invalid."""
     c = col_of(c)
-    hour = F.regexp_extract(c, TIME_PATTERN, 1)
-    minute = F.regexp_extract(c, TIME_PATTERN, 2)
-    valid = c.rlike(TIME_PATTERN) & (hour.cast("int") <= 23) & (minute.cast("int") <= 59)
+    # Once the pattern matched, the parts are plain digit runs around the colon,
+    # so cheap string functions split them (no second regex pass).
+    hour = F.substring_index(c, ":", 1)
+    minute = F.substring_index(c, ":", -1)
+    valid = c.rlike(TIME_PATTERN) & (hour.try_cast("int") <= 23) & (minute.try_cast("int") <= 59)
     return F.when(valid, F.concat(F.lpad(hour, 2, "0"), F.lit(":"), minute, F.lit(":00")))
 
 
@@ -78,8 +80,7 @@ def is_integer_text(c: str | Column) -> Column:
 def try_parse_int(c: str | Column) -> Column:
     """Integer text to INT, NULL for anything else (never fails)."""
     c = col_of(c)
-    digits = F.regexp_extract(c, r"^([+-]?\d+)", 1)
-    return F.when(is_integer_text(c), digits.try_cast("int"))
+    return F.when(is_integer_text(c), F.substring_index(c, ".", 1).try_cast("int"))
 
 
 def parse_int(c: str | Column, name: str = "value") -> Column:
@@ -90,7 +91,7 @@ def parse_int(c: str | Column, name: str = "value") -> Column:
     means the feed does not have the declared shape.
     """
     c = col_of(c)
-    digits = F.regexp_extract(c, r"^([+-]?\d+)", 1)
+    digits = F.substring_index(c, ".", 1)
     return (
         F.when(is_integer_text(c), digits.cast("int"))
         .when(is_missing_text(c), F.lit(None).cast("int"))
