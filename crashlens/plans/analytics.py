@@ -194,9 +194,23 @@ def borough_month_share(crashes: DataFrame) -> DataFrame:
 
 
 def top_streets_by_borough(crashes: DataFrame, top: int = 3) -> DataFrame:
-    """The ``top`` streets (normalized on-street names) per borough, no ties."""
-    streets = crashes.where(F.col("borough").isNotNull()).select("borough", normalized_or_null("on_street_name").alias("street"))
-    counts = streets.where(F.col("street").isNotNull()).groupBy("borough", "street").agg(_count().alias("crashes"))
+    """The ``top`` streets (normalized on-street names) per borough, no ties.
+
+    Rows are counted per (borough, raw spelling) first, so only distinct
+    spellings are normalized; the ranking window then runs over one row per
+    borough and street.
+    """
+    per_spelling = (
+        crashes.where(F.col("borough").isNotNull())
+        .groupBy("borough", "on_street_name")
+        .agg(_count().alias("n"))
+    )
+    counts = (
+        per_spelling.select("borough", normalized_or_null("on_street_name").alias("street"), "n")
+        .where(F.col("street").isNotNull())
+        .groupBy("borough", "street")
+        .agg(F.sum("n").cast("bigint").alias("crashes"))
+    )
     w = Window.partitionBy("borough").orderBy(F.desc("crashes"), "street")
     return (
         counts.withColumn("rank", F.row_number().over(w))
@@ -246,3 +260,25 @@ def hotspot_grid_cells(crashes_years: DataFrame, top: int = 25) -> DataFrame:
         F.floor(lat_d * 200).cast("bigint").alias("cell_y"), F.floor(lon_d * 200).cast("bigint").alias("cell_x")
     ).agg(_count().alias("crashes"), F.sum(_zero("injured")).cast("bigint").alias("injured"))
     return cells.orderBy(F.desc("crashes"), "cell_y", "cell_x").limit(top)
+
+
+def factor_injury_lift(crashes: DataFrame) -> DataFrame:
+    """Injury rate of crashes per first contributing factor, relative to all crashes.
+
+    Rows with a first factor and a known injured count are used.  ``lift`` is
+    the factor's injury-crash rate divided by the rate over all those rows,
+    so factors can be ranked by risk rather than by frequency.  The overall
+    rate is one aggregated row, joined to the per-factor rows by broadcast.
+    """
+    used = crashes.where(F.col("contr_f_vhc_1").isNotNull() & F.col("injured").isNotNull())
+    per_factor = used.groupBy(F.col("contr_f_vhc_1").alias("factor")).agg(
+        _count().alias("crashes"), F.count_if(F.col("injured") > 0).alias("injury_crashes")
+    )
+    overall = per_factor.agg(
+        (F.sum("injury_crashes") / F.sum("crashes")).alias("_overall"), F.lit(1).alias("_k")
+    )
+    rated = per_factor.withColumn("_k", F.lit(1)).join(F.broadcast(overall), "_k")
+    rate = F.col("injury_crashes") / F.col("crashes")
+    return rated.select(
+        "factor", "crashes", "injury_crashes", rate.alias("injury_rate"), ratio(rate, F.col("_overall")).alias("lift")
+    )

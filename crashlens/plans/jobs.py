@@ -513,3 +513,8 @@ def stream_person_crash_join(spark: SparkSession, data_dir: str) -> DataFrame:
     crashes = _raw_stream(spark, data_dir, "crash_reports")
     streams.person_crash_join_stream(persons, crashes, out, checkpoint)
     return spark.read.parquet(out)
+
+
+def factor_injury_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injury rate per first contributing factor relative to the overall rate."""
+    return analytics.factor_injury_lift(CrashData(spark, data_dir).crashes())

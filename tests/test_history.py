@@ -59,7 +59,7 @@ def test_snapshots_keep_the_last_committed_version(spark, small_dir):
     second = jobs.crashes_per_hour(spark, small_dir).collect()
     assert first == second
     path = f"{storage.warehouse(spark, small_dir)}/summaries/crashes_per_hour"
-    assert sorted(map(tuple, storage.read_snapshot(spark, path).collect())) == sorted(map(tuple, first))
+    assert_same_rows(storage.read_snapshot(spark, path).collect(), first)
 
 
 def test_jdbc_roundtrip_returns_the_summary(spark, small_dir):
