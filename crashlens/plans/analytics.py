@@ -220,12 +220,16 @@ def top_streets_by_borough(crashes: DataFrame, top: int = 3) -> DataFrame:
 
 
 def crash_severity_cube(crashes: DataFrame) -> DataFrame:
-    """Crash counts over all eight groupings of (year, borough, severity)."""
+    """Crash counts over all eight groupings of (year, borough, severity).
+
+    Rows are first counted per (year, borough, severity); the cube then
+    expands those few aggregate rows eight ways instead of every crash row.
+    """
     severity = F.when(_zero("killed") > 0, "fatal").when(_zero("injured") > 0, "injury").otherwise("none")
+    base = crashes.groupBy("year", "borough", severity.alias("severity")).agg(_count().alias("n"))
     return (
-        crashes.select("year", "borough", severity.alias("severity"))
-        .cube("year", "borough", "severity")
-        .agg(F.grouping_id().cast("int").alias("grouping_id"), _count().alias("crashes"))
+        base.cube("year", "borough", "severity")
+        .agg(F.grouping_id().cast("int").alias("grouping_id"), F.sum("n").cast("bigint").alias("crashes"))
         .select("year", "borough", "severity", "grouping_id", "crashes")
     )
 

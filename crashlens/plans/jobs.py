@@ -502,7 +502,7 @@ def stream_dedupe_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, data_dir, "dedupe_persons")
     raw = _raw_stream(spark, data_dir, "person_reports")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in raw.schema.fields)
-    streams.dedupe_stream(raw, out, checkpoint, ddl)
+    streams.dedupe_stream(raw, out, checkpoint)
     return spark.read.schema(f"{ddl}, batch bigint").parquet(out).drop("batch")
 
 

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crashlens.functions.parse import parse_date, parse_time, try_parse_int, utc_date, utc_wall_clock
-from crashlens.operators.versions import earliest_by_key, latest_by_key, merge_latest
+from crashlens.functions.parse import parse_date, try_parse_int, utc_date, utc_wall_clock
+from crashlens.operators.versions import latest_by_key, merge_latest
 from crashlens.sources import storage
 from crashlens.sources.feeds import CRASHES, DEFAULT_YEARS, typed_feed
 
@@ -45,16 +45,6 @@ def _run(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _batch_partitions(spark: SparkSession, path: str, schema_ddl: str, before_batch: int | None = None) -> DataFrame:
-    """Rows written by earlier micro-batches into ``path/batch=N`` partitions."""
-    if not storage.path_exists(spark, path):
-        return spark.createDataFrame([], schema_ddl)
-    df = spark.read.schema(f"{schema_ddl}, batch bigint").parquet(path)
-    if before_batch is not None:
-        df = df.where(F.col("batch") < before_batch)
-    return df.drop("batch")
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
@@ -112,24 +102,45 @@ def hourly_counts_stream(stream: DataFrame, table_path: str, checkpoint: str, ye
 ALERT_DDL = "collision_id bigint, alerted_at timestamp, killed int"
 
 
+def _first_arrivals(stream: DataFrame, key: str, order_col: str) -> DataFrame:
+    """Per key, its earliest row so far, plus when the key was first and last seen.
+
+    A streaming aggregation keeps one state row per key in the checkpointed
+    state store.  In update mode each micro-batch emits only the keys it
+    touched; ``current_timestamp()`` is the micro-batch's own timestamp
+    (recorded in the offset log, so a replay sees the same value), hence a
+    key is new in this batch exactly when its first and last seen times are
+    equal.  The work per batch is proportional to the batch, not to the
+    output so far.
+    """
+    others = [c for c in stream.columns if c != key]
+    stamped = stream.withColumn("_seen", F.current_timestamp())
+    return stamped.groupBy(key).agg(
+        F.min_by(F.struct(*others), F.col(order_col)).alias("_row"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
+    )
+
+
+def _new_keys(batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    fresh = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+    return fresh.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns if c != key]).select(*columns)
+
+
 def fatal_alert_stream(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     """One alert per collision at its first fatal row; later fatal rows raise nothing.
 
-    Per batch, the earliest fatal row of each collision is compared with the
-    alerts of earlier batches (a semi-join on this batch's ids) and only
-    new collisions are written, into ``batch=N``.
+    The state store remembers every alerted collision; batch ``N`` writes
+    the collisions first seen in it into ``batch=N``.
     """
     killed = try_parse_int("number_of_persons_killed")
     fatal = stream.where(killed > 0).select("collision_id", F.col("landed_at").alias("alerted_at"), killed.alias("killed"))
+    firsts = _first_arrivals(fatal, "collision_id", "alerted_at")
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = earliest_by_key(batch, "collision_id", "alerted_at")
-        earlier = _batch_partitions(spark, table_path, ALERT_DDL, batch_id).select("collision_id")
-        fresh = first.join(earlier, "collision_id", "left_anti")
-        _write_batch(fresh, table_path, batch_id)
+        _write_batch(_new_keys(batch, "collision_id", fatal.columns), table_path, batch_id)
 
-    _run(fatal.writeStream.foreachBatch(alert), checkpoint)
+    _run(firsts.writeStream.outputMode("update").foreachBatch(alert), checkpoint)
 
 
 QUARANTINE_DDL = "unique_id bigint, collision_id bigint, crash_date date, landed_at timestamp, lag_days int"
@@ -164,16 +175,18 @@ def late_row_quarantine_stream(
     _run(routed.writeStream.foreachBatch(route), checkpoint)
 
 
-def dedupe_stream(stream: DataFrame, table_path: str, checkpoint: str, schema_ddl: str, key: str = "unique_id") -> None:
-    """Pass on each record once: the earliest row of every ``key``, at its first arrival."""
+def dedupe_stream(stream: DataFrame, table_path: str, checkpoint: str, key: str = "unique_id") -> None:
+    """Pass on each record once: the earliest row of every ``key``, at its first arrival.
+
+    Seen keys live in the state store; batch ``N`` writes the records first
+    seen in it into ``batch=N``.
+    """
+    firsts = _first_arrivals(stream, key, "landed_at")
 
     def first_only(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = earliest_by_key(batch, key)
-        seen = _batch_partitions(spark, table_path, schema_ddl, batch_id).select(key)
-        _write_batch(first.join(seen.join(first.select(key), key, "left_semi"), key, "left_anti"), table_path, batch_id)
+        _write_batch(_new_keys(batch, key, stream.columns), table_path, batch_id)
 
-    _run(stream.writeStream.foreachBatch(first_only), checkpoint)
+    _run(firsts.writeStream.outputMode("update").foreachBatch(first_only), checkpoint)
 
 
 def person_crash_join_stream(

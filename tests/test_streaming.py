@@ -127,7 +127,7 @@ def test_dedupe_stream_passes_each_record_once(spark, small_dir, arrivals):
     table, checkpoint = outputs()
     raw = spark.read.parquet(f"{small_dir}/person_reports.parquet")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in raw.schema.fields)
-    run_in_two_sessions(spark, arrivals["person_reports"], lambda s: streams.dedupe_stream(s, table, checkpoint, ddl))
+    run_in_two_sessions(spark, arrivals["person_reports"], lambda s: streams.dedupe_stream(s, table, checkpoint))
     got = spark.read.schema(f"{ddl}, batch bigint").parquet(table).drop("batch").collect()
     assert_same_rows(got, earliest_by_key(raw, "unique_id").collect())
 
