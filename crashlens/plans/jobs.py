@@ -308,20 +308,28 @@ def crash_state_as_of(spark: SparkSession, data_dir: str, moment: str = "2020-01
     return as_of(CrashData(spark, data_dir).raw_crashes, "collision_id", moment)
 
 
-def upsert_crashes_incremental(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
+def upsert_crashes_incremental(
+    spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01 00:00:00", buckets: int = 64
+) -> DataFrame:
     """Build the current-state crash table from rows landed before ``cutoff``,
     then merge the later rows into it as upserts keyed by collision_id.
 
-    Both steps write a committed snapshot; a rerun after a stop rebuilds the
-    merge from the stored base, and merging the same rows again changes
-    nothing because a row replaces the stored one only when it is later.
+    The table is partitioned into key buckets and the merge rewrites only
+    the buckets the new rows touch.  Merging the same rows again changes
+    nothing, because a row replaces the stored one only when it is later;
+    a merge stopped half-way is repeated from its staged result.
     """
     raw = CrashData(spark, data_dir).raw_crashes
     moment = F.lit(cutoff).cast("timestamp")
     root = f"{storage.warehouse(spark, data_dir)}/upsert/crashes"
-    base = storage.publish_snapshot(latest_by_key(raw.where(F.col("landed_at") < moment), "collision_id"), f"{root}/base")
-    merged = merge_latest(base, raw.where(F.col("landed_at") >= moment), "collision_id")
-    return storage.publish_snapshot(merged, f"{root}/current")
+    table = f"{root}/current"
+    storage.write_bucketed(latest_by_key(raw.where(F.col("landed_at") < moment), "collision_id"), table, "collision_id", buckets)
+    staging = storage.scratch(spark, "crash-merge")
+    storage.merge_into_bucketed(
+        raw.where(F.col("landed_at") >= moment), table, "collision_id", buckets, staging,
+        lambda current, incoming: merge_latest(current, incoming, "collision_id"),
+    )
+    return storage.read_bucketed(spark, table, raw.schema).select(*raw.columns)
 
 
 def conflicting_crash_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,8 +480,9 @@ def stream_ingest_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_crash_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current record of every crash up to date as feed rows arrive."""
     out, checkpoint = _stream_dirs(spark, data_dir, "latest_crash_state")
-    streams.latest_state_stream(_raw_stream(spark, data_dir, "crash_reports"), out, checkpoint)
-    return storage.read_snapshot(spark, out)
+    raw = _raw_stream(spark, data_dir, "crash_reports")
+    streams.latest_state_stream(raw, out, checkpoint)
+    return storage.read_bucketed(spark, f"{out}/table", raw.schema).select(*raw.columns)
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlens.functions.parse import parse_date, try_parse_int, utc_date, utc_wall_clock
-from crashlens.operators.versions import latest_by_key, merge_latest
+from crashlens.operators.versions import merge_latest
 from crashlens.sources import storage
 from crashlens.sources.feeds import CRASHES, DEFAULT_YEARS, typed_feed
 
@@ -55,25 +55,26 @@ def ingest_crash_stream(stream: DataFrame, table_path: str, checkpoint: str, yea
     _run(typed.writeStream.format("parquet").option("path", table_path).partitionBy("year").outputMode("append"), checkpoint)
 
 
-def latest_state_stream(stream: DataFrame, table_path: str, checkpoint: str, key: str = "collision_id") -> None:
+def latest_state_stream(
+    stream: DataFrame, state_path: str, checkpoint: str, key: str = "collision_id", buckets: int = 64
+) -> None:
     """Upsert each micro-batch into a current-state table keyed by ``key``.
 
     A row replaces the stored row of its key only when its ``landed_at`` is
     later, so out-of-order arrivals never overwrite newer rows and repeats
-    change nothing.  Batch ``N`` publishes snapshot ``version-N``; a replayed
-    batch finds its version committed and skips it.
+    change nothing.  The table lives in ``state_path/table`` partitioned by
+    key bucket; batch ``N`` rewrites only the buckets it touches, staging
+    its merged buckets in ``state_path/merges/batch=N`` first, so a batch
+    replayed after a stop finishes the same merge instead of redoing it on
+    a half-replaced table.
     """
+    table = f"{state_path}/table"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{table_path}/version-{batch_id:015d}"
-        if storage.path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        if storage.has_snapshot(spark, table_path):
-            merged = merge_latest(storage.read_snapshot(spark, table_path), batch, key)
-        else:
-            merged = latest_by_key(batch, key)
-        merged.write.mode("overwrite").parquet(target)
+        storage.merge_into_bucketed(
+            batch, table, key, buckets, f"{state_path}/merges/batch={batch_id}",
+            lambda current, incoming: merge_latest(current, incoming, key),
+        )
 
     _run(stream.writeStream.foreachBatch(upsert), checkpoint)
 

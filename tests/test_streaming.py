@@ -80,7 +80,7 @@ def test_latest_state_stream_equals_latest_version(spark, small_dir, arrivals):
     raw = spark.read.parquet(f"{small_dir}/crash_reports.parquet")
     from crashlens.sources import storage
 
-    got = storage.read_snapshot(spark, table).select(*raw.columns).collect()
+    got = storage.read_bucketed(spark, f"{table}/table").select(*raw.columns).collect()
     assert_same_rows(got, latest_by_key(raw, "collision_id").collect())
 
 
