@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.parse import is_missing_text, parse_date, parse_time
 from crashlens.sources import storage
-from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS, FEEDS_BY_CODE, FeedSpec, normalize_years, typed_feed
+from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS_BY_CODE, FeedSpec, normalize_years, typed_feed
 
 
 def ingest_feed(raw: DataFrame, spec: FeedSpec, table_path: str, years: Iterable[int] | None = DEFAULT_YEARS) -> dict[int, int]:
     """Load one raw feed into its typed table, replacing only ``years``.
 
     Missing required columns fail before anything is written.  Rows are
-    parsed and filtered in the same pass that writes them; the per-year
-    row counts are observed during the write and returned.  Rerunning
+    parsed and filtered in the same pass that writes them; the row count of
+    every requested year after the load is returned.  Rerunning
     with the same input rewrites the same partitions, so a run that was
     stopped half-way is repaired by running it again.
     """
@@ -125,5 +125,3 @@ def ingest_rejects(raw_feeds: dict[str, DataFrame], years: Iterable[int] = DEFAU
     tagged = frames[0].unionByName(frames[1]).unionByName(frames[2])
     return tagged.where(F.col("reason").isNotNull()).groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
-
-__all__ = ["FEEDS", "apply_load_requests", "ingest_feed", "ingest_rejects", "parse_request", "read_typed"]

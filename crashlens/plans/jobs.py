@@ -17,9 +17,6 @@ from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS
 from crashlens.sources.raw import CrashData
 from crashlens.streaming import jobs as streams
 
-SUMMARY_NAMES = ("crashes_per_hour", "dataset_overview", "crash_profile", "top_intersections")
-DASHBOARD_NAMES = ("overall_totals", "vehicle_type_mix", "top_contributing_factors", "monthly_trend")
-
 # Output order of stored results, restored after reading them back.
 ORDERS = {
     "crashes_per_hour": lambda: ["year", "month", F.asc_nulls_last("hour")],
@@ -45,10 +42,6 @@ def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> Da
     return stored.orderBy(*order()) if order else stored
 
 
-def _read_summary(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return storage.read_snapshot(spark, _summary_path(spark, data_dir, name))
-
-
 # Summaries -------------------------------------------------------------------
 
 
