@@ -150,17 +150,24 @@ def coordinate_quality(crashes: DataFrame) -> DataFrame:
 def daily_crashes_rolling(crashes: DataFrame, window_days: int = 28) -> DataFrame:
     """Daily crash counts over the whole span, gap days as 0, with a trailing total.
 
-    The day series comes from ``sequence`` over the observed span (one row per
-    calendar day, a few thousand rows for decades of data); the trailing sum
-    is a range window over day numbers.  The window has no partition key, but
-    it runs over one row per day, never over raw rows.
+    The day series comes from ``sequence`` over the observed span.  The
+    trailing sum is a range window partitioned by blocks of ``window_days``
+    days: each day is also copied into the next block, so every day finds
+    all of its window inside its own block's partition and no single task
+    sees the whole series.
     """
     per_day = crashes.groupBy(F.col("crash_date").alias("day")).agg(_count().alias("crashes"))
     span = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = days.join(per_day, "day", "left").select("day", F.coalesce(F.col("crashes"), F.lit(0)).cast("bigint").alias("crashes"))
-    w = Window.orderBy(F.unix_date("day")).rangeBetween(-(window_days - 1), 0)
-    return filled.withColumn("trailing_28", F.sum("crashes").over(w).cast("bigint"))
+    filled = days.join(per_day, "day", "left").select(
+        "day", F.unix_date("day").alias("n"), F.coalesce(F.col("crashes"), F.lit(0)).cast("bigint").alias("crashes")
+    )
+    block = F.floor(F.col("n") / window_days)
+    copies = filled.select("*", F.explode(F.array(F.struct(block.alias("b"), F.lit(True).alias("home")),
+                                                   F.struct((block + 1).alias("b"), F.lit(False).alias("home")))).alias("_c"))
+    w = Window.partitionBy("_c.b").orderBy("n").rangeBetween(-(window_days - 1), 0)
+    summed = copies.withColumn("trailing_28", F.sum("crashes").over(w).cast("bigint"))
+    return summed.where(F.col("_c.home")).select("day", "crashes", "trailing_28")
 
 
 def year_over_year_monthly(crashes: DataFrame) -> DataFrame:
