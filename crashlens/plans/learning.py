@@ -25,15 +25,16 @@ SCORE_YEARS = (2022, 2023)
 
 
 def _categorical_pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="frequencyDesc") for c in categorical
-    ]
+    # One indexer for all columns: the category counts are gathered in one pass.
+    indexer = StringIndexer(
+        inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep", stringOrderType="frequencyDesc"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric, outputCol="features", handleInvalid="keep")
     model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def _fill(c: str):
