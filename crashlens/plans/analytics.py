@@ -293,3 +293,50 @@ def factor_injury_lift(crashes: DataFrame) -> DataFrame:
     return rated.select(
         "factor", "crashes", "injury_crashes", rate.alias("injury_rate"), ratio(rate, F.col("_overall")).alias("lift")
     )
+
+
+def _unordered_normalized_pair(a: str, b: str):
+    """(lo, hi) of two normalized names in code point order, NULL when either is missing."""
+    na, nb = normalized_or_null(a), normalized_or_null(b)
+    return F.least(na, nb), F.greatest(na, nb)
+
+
+def vehicle_type_pair_injuries(crashes: DataFrame) -> DataFrame:
+    """Injury rate of crashes per unordered pair of the first two normalized vehicle types.
+
+    Rows with both type codes are counted per raw spelling pair first, so only
+    distinct spellings are normalized; the pair is unordered, so (A, B) and
+    (B, A) are one pair.
+    """
+    per_spelling = (
+        crashes.where(F.col("vhc_1_code").isNotNull() & F.col("vhc_2_code").isNotNull())
+        .groupBy("vhc_1_code", "vhc_2_code")
+        .agg(_count().alias("n"), F.count_if(F.col("injured") > 0).alias("hurt"))
+    )
+    lo, hi = _unordered_normalized_pair("vhc_1_code", "vhc_2_code")
+    pairs = (
+        per_spelling.select(lo.alias("type_a"), hi.alias("type_b"), "n", "hurt")
+        .where(F.col("type_a").isNotNull() & F.col("type_b").isNotNull())
+        .groupBy("type_a", "type_b")
+        .agg(F.sum("n").cast("bigint").alias("crashes"), F.sum("hurt").cast("bigint").alias("injury_crashes"))
+    )
+    return pairs.withColumn("injury_rate", ratio("injury_crashes", "crashes"))
+
+
+def intersection_trend(crashes: DataFrame, top: int = 10) -> DataFrame:
+    """Yearly crash rows of the ``top`` busiest intersections (normalized, unordered street pairs).
+
+    The ranking runs over one row per pair; the chosen pairs (``top`` rows,
+    a bounded side) are broadcast to pick their yearly counts.
+    """
+    per_spelling = crashes.groupBy("year", "on_street_name", "cross_street_name").agg(_count().alias("n"))
+    lo, hi = _unordered_normalized_pair("on_street_name", "cross_street_name")
+    yearly = (
+        per_spelling.select("year", lo.alias("street_a"), hi.alias("street_b"), "n")
+        .where(F.col("street_a").isNotNull() & F.col("street_b").isNotNull() & (F.col("street_a") != F.col("street_b")))
+        .groupBy("street_a", "street_b", "year")
+        .agg(F.sum("n").cast("bigint").alias("crashes"))
+    )
+    totals = yearly.groupBy("street_a", "street_b").agg(F.sum("crashes").alias("total"))
+    chosen = totals.orderBy(F.desc("total"), "street_a", "street_b").limit(top).drop("total")
+    return yearly.join(F.broadcast(chosen), ["street_a", "street_b"]).select("street_a", "street_b", "year", "crashes")

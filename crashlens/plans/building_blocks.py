@@ -15,7 +15,7 @@ from crashlens.functions.numeric import percent_2dp, percent_2dp_or_zero
 from crashlens.functions.parse import hour_of_time, na_to_null, parse_date, parse_time
 from crashlens.plans import ingest, summaries
 from crashlens.sources import storage
-from crashlens.sources.feeds import CRASHES, DEFAULT_YEARS, FEEDS, typed_expression
+from crashlens.sources.feeds import CRASHES, DEFAULT_YEARS, FEEDS, check_required_columns, typed_expression
 from crashlens.sources.raw import CrashData
 
 
@@ -27,13 +27,24 @@ def _crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and required raw column: whether the feed has it (checked before any write)."""
+    """Per feed and required raw column: rows and rows with a value.
+
+    Selecting the spec's columns fails, before anything is computed, when a
+    feed lacks one; otherwise each feed is read once and every required
+    column is counted in the same aggregation.
+    """
     data = CrashData(spark, data_dir)
-    rows = []
+    frames = []
     for spec in FEEDS.values():
-        present = set(data.raw_feed(spec).columns)
-        rows += [(spec.raw_table, c, c in present) for c in spec.raw_columns]
-    return spark.createDataFrame(rows, "table_name string, column_name string, present boolean")
+        raw = data.raw_feed(spec)
+        check_required_columns(raw, spec)
+        counts = raw.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in spec.raw_columns])
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("with_value")) for c in spec.raw_columns])
+        frames.append(counts.select(F.lit(spec.raw_table).alias("table_name"), F.col("_rows").alias("rows"), F.inline(pairs)))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select("table_name", "column_name", "rows", "with_value")
 
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -520,3 +520,13 @@ def stream_person_crash_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_injury_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Injury rate per first contributing factor relative to the overall rate."""
     return analytics.factor_injury_lift(CrashData(spark, data_dir).crashes())
+
+
+def vehicle_type_pair_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injury rate per unordered pair of the first two normalized vehicle types."""
+    return analytics.vehicle_type_pair_injuries(CrashData(spark, data_dir).crashes())
+
+
+def intersection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly crash rows of the ten busiest normalized intersections."""
+    return analytics.intersection_trend(CrashData(spark, data_dir).crashes())

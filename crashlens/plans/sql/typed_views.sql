@@ -74,6 +74,7 @@ norm_names AS (
     SELECT DISTINCT v AS raw_name,
         nullif(upper(trim(regexp_replace(regexp_replace(nfc_normalize(v), '\p{Pd}', '-', 'g'), '\s+', ' ', 'g'))), '') AS norm
     FROM (SELECT on_street_name AS v FROM crash_reports UNION SELECT cross_street_name FROM crash_reports
-          UNION SELECT vehicle_type FROM vehicle_reports)
+          UNION SELECT vehicle_type FROM vehicle_reports
+          UNION SELECT vehicle_type_code_1 FROM crash_reports UNION SELECT vehicle_type_code_2 FROM crash_reports)
     WHERE v IS NOT NULL AND v NOT IN (SELECT token FROM tokens)
 )
