@@ -17,8 +17,13 @@ def plan_of(df) -> str:
 def test_year_filter_prunes_partitions_of_a_stored_table(spark, small_dir):
     path = tempfile.mkdtemp(prefix="plan-") + "/crashes"
     ingest.ingest_feed(CrashData(spark, small_dir).raw_crashes, CRASHES, path)
-    files = ingest.read_typed(spark, path, CRASHES, [2016, 2017]).inputFiles()
-    assert files and all("year=2016" in f or "year=2017" in f for f in files)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = plan_of(ingest.read_typed(spark, path, CRASHES, [2016, 2017]))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    filters = plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert "year" in filters and "2016" in filters and "2017" in filters
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
