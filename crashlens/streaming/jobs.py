@@ -6,9 +6,11 @@ checkpoint folder and writes with exactly-once effect:
 * file sinks (typed crash table, person-crash pairs) commit through the
   sink's own log, so a restarted query neither loses nor repeats files;
 * ``foreachBatch`` sinks write the output of micro-batch ``N`` into a place
-  named by ``N`` (a ``batch=N`` partition or ``version-N`` snapshot) with
-  overwrite, so a batch replayed after a failure rewrites the same place
-  instead of adding to it.
+  named by ``N`` (a ``batch=N`` partition, a ``version-N`` snapshot or a
+  staged ``merges/batch=N`` change set) with overwrite, so a batch replayed
+  after a failure rewrites the same place instead of adding to it;
+* stateful operators (windowed counts, first arrivals) keep their state in
+  the checkpointed state store, so a restart resumes with it.
 
 Queries run with ``availableNow`` triggers: each call processes what has
 arrived since the last run, in as many micro-batches as the source limits
