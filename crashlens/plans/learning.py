@@ -33,7 +33,7 @@ def _categorical_pipeline(categorical: list[str], numeric: list[str], label: str
         inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric, outputCol="features", handleInvalid="keep")
-    model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.001)
+    model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
