@@ -110,3 +110,30 @@ def test_load_report_zero_fills_and_totals(spark):
     assert len(report) == 13
     assert report[-1]["year"] is None and report[-1]["Crashes"] == 3
     assert {r["year"]: r["Crashes"] for r in report[:-1]}[2016] == 2
+
+
+def test_header_only_csv_loads_nothing_and_empties_requested_years(spark):
+    folder = tempfile.mkdtemp(prefix="csv-empty-")
+    header = ",".join(h.upper().replace("_", " ") if h != "collision_id" else "COLLISION_ID" for h in CRASH_COLUMNS)
+    with open(os.path.join(folder, "crashes.csv"), "w") as f:
+        f.write(header + "\n")
+    path = tempfile.mkdtemp(prefix="typed-") + "/crashes"
+    ingest.ingest_feed(raw_crashes(spark, [(1, "01/15/2016", None, "0")]), CRASHES, path, [2016])
+    counts = ingest.ingest_feed(read_feed_csv(spark, folder), CRASHES, path, [2016, 2017])
+    assert counts == {2016: 0, 2017: 0}
+    assert year_counts(spark, path) == {}
+
+
+def test_year_with_only_null_ids_gives_null_percents(spark):
+    crashes = typed_feed(raw_crashes(spark, [(None, "01/15/2016", None, "1"), (None, "01/16/2016", None, "0")]), CRASHES)
+    empty_v = crashes.limit(0).select(
+        F.lit(None).cast("bigint").alias("collision_id"), F.lit(None).cast("string").alias("vhc_type"), "year"
+    )
+    empty_p = crashes.limit(0).select(
+        F.lit(None).cast("bigint").alias("collision_id"), F.lit(None).cast("int").alias("age"),
+        F.lit(None).cast("string").alias("sex"), "year"
+    )
+    row = summaries.dataset_overview(crashes, empty_v, empty_p).collect()[0]
+    assert row["total_crashes_am"] == 0
+    assert row["no_vhc_data_pct"] is None and row["no_borough_data_pct"] is None
+    assert row["no_age_data_pct"] == 0.0
