@@ -3,7 +3,8 @@
 Jobs accept any session; this helper only bundles the settings they are
 tuned for: adaptive execution (partition coalescing, skew-join splitting,
 runtime broadcast of sides measured small), UTC session time, Arrow for the
-few pandas UDFs, and ANSI SQL so bad casts fail instead of silently nulling.
+few pandas UDFs, ANSI SQL so bad casts fail instead of silently nulling, and
+the RocksDB state store for streaming state.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (windows, first arrivals, join buffers) lives in RocksDB
+    # on local disk and is checkpointed, so large key sets do not sit on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
