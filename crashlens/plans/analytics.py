@@ -103,13 +103,16 @@ def age_group_injuries(persons: DataFrame) -> DataFrame:
 def driver_license_risk(vehicles: DataFrame, crashes: DataFrame) -> DataFrame:
     """Vehicles and vehicles in injury crashes per license status and driver sex.
 
-    Injury crashes are reduced to distinct ids before the join, so the join
-    is a semi-join against a key set, not a row-by-row match.
+    Vehicles are first counted per (collision, license status, sex), which
+    collapses a collision number holding many rows to a few rows map-side;
+    only those counts meet the distinct injury-crash ids in the join.
     """
-    injury_ids = crashes.where(F.col("injured") > 0).select("collision_id").distinct().withColumn("hit", F.lit(1))
-    tagged = vehicles.join(injury_ids, "collision_id", "left")
+    injury_ids = crashes.where(F.col("injured") > 0).select("collision_id").distinct().withColumn("hit", F.lit(True))
+    per_crash = vehicles.groupBy("collision_id", "dr_lic_status", "dr_sex").agg(_count().alias("n"))
+    tagged = per_crash.join(injury_ids, "collision_id", "left")
     grouped = tagged.groupBy("dr_lic_status", "dr_sex").agg(
-        _count().alias("vehicles"), F.count("hit").alias("injury_vehicles")
+        F.sum("n").cast("bigint").alias("vehicles"),
+        F.coalesce(F.sum(F.when(F.col("hit"), F.col("n"))), F.lit(0)).cast("bigint").alias("injury_vehicles"),
     )
     return grouped.withColumn("injury_share", ratio("injury_vehicles", "vehicles"))
 
