@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.numeric import percent_2dp, percent_2dp_or_zero
-from crashlens.functions.parse import hour_of_time, na_to_null, parse_date, parse_time
+from crashlens.functions import parse as P
 from crashlens.plans import ingest, summaries
 from crashlens.sources import storage
 from crashlens.sources.feeds import CRASHES, DEFAULT_YEARS, FEEDS, check_required_columns, typed_expression
@@ -51,7 +51,7 @@ def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw crash text with missing-value tokens read as NULL; ids and arrival times unchanged."""
     raw = CrashData(spark, data_dir).raw_crashes
     text = {f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"}
-    return raw.select(*[na_to_null(c).alias(c) if c in text else F.col(c) for c in raw.columns])
+    return raw.select(*[P.na_to_null(c).alias(c) if c in text else F.col(c) for c in raw.columns])
 
 
 def replace_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +125,12 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_undated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw crash rows whose date parses."""
-    return CrashData(spark, data_dir).raw_crashes.where(parse_date("crash_date").isNotNull())
+    return CrashData(spark, data_dir).raw_crashes.where(P.parse_date("crash_date").isNotNull())
 
 
 def filter_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw crash rows dated in 2012-2023."""
-    return CrashData(spark, data_dir).raw_crashes.where(F.year(parse_date("crash_date")).isin(list(DEFAULT_YEARS)))
+    return CrashData(spark, data_dir).raw_crashes.where(F.year(P.parse_date("crash_date")).isin(list(DEFAULT_YEARS)))
 
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,14 +269,14 @@ def _raw_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return CrashData(spark, data_dir).raw_crashes.select("collision_id", "crash_date", "crash_time")
 
 
-def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw crash date text with its parsed date (NULL when it names no real day)."""
-    return _raw_dates(spark, data_dir).select("collision_id", "crash_date", parse_date("crash_date").alias("parsed"))
+    return _raw_dates(spark, data_dir).select("collision_id", "crash_date", P.parse_date("crash_date").alias("parsed"))
 
 
-def parse_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw crash time text with its parsed HH:mm:ss (NULL when invalid)."""
-    return _raw_dates(spark, data_dir).select("collision_id", "crash_time", parse_time("crash_time").alias("parsed"))
+    return _raw_dates(spark, data_dir).select("collision_id", "crash_time", P.parse_time("crash_time").alias("parsed"))
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,9 +284,9 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _crashes(spark, data_dir).select("collision_id", F.year("crash_date").alias("year"), F.month("crash_date").alias("month"))
 
 
-def hour_of_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour of each typed crash time (NULL time gives NULL)."""
-    return _crashes(spark, data_dir).select("collision_id", hour_of_time("crash_time").alias("hour"))
+    return _crashes(spark, data_dir).select("collision_id", P.hour_of_time("crash_time").alias("hour"))
 
 
 def zero_pad(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +296,7 @@ def zero_pad(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concat_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour label of each crash, skipping a NULL hour."""
-    padded = F.lpad(hour_of_time("crash_time").cast("string"), 2, "0")
+    padded = F.lpad(P.hour_of_time("crash_time").cast("string"), 2, "0")
     return _crashes(spark, data_dir).select(
         "collision_id", F.concat_ws("", padded, F.lit(":00 - "), padded, F.lit(":59")).alias("time_interval")
     )
@@ -342,3 +342,10 @@ def _three(spark: SparkSession, data_dir: str):
     data = CrashData(spark, data_dir)
     return data.crashes(), data.vehicles(), data.persons()
 
+
+
+def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly summary written to a database table over JDBC and read back."""
+    from crashlens.sources.jdbc import roundtrip
+
+    return roundtrip(summaries.crashes_per_hour(_crashes(spark, data_dir)), "crashes_per_hour_blocks")

@@ -17,7 +17,11 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "typed_views")
 
 
-def statement(name: str) -> str:
+def compose(body: str) -> str:
+    """One runnable statement: the typed views followed by a query over them."""
     views = (SQL_DIR / "typed_views.sql").read_text()
-    body = (SQL_DIR / f"{name}.sql").read_text()
     return f"WITH\n{views}\n{body}"
+
+
+def statement(name: str) -> str:
+    return compose((SQL_DIR / f"{name}.sql").read_text())

@@ -33,7 +33,8 @@ def read_feed_csv(spark: SparkSession, path: str, multiline: bool = True) -> Dat
 
     Columns are matched by header name, never by position, so extra or
     reordered columns are harmless.  Doubled quotes inside quoted fields
-    are unescaped.  ``multiline`` allows line breaks inside quoted fields;
+    are unescaped and blanks around values are kept, since padded text is
+    data.  ``multiline`` allows line breaks inside quoted fields;
     it makes each file one split, so turn it off for large feeds known to
     have none.  Id columns are cast to BIGINT as in the Parquet feeds.
     """
@@ -42,7 +43,8 @@ def read_feed_csv(spark: SparkSession, path: str, multiline: bool = True) -> Dat
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("inferSchema", False)
-        .option("nullValue", None)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     renamed = df.toDF(*[snake_case(c) for c in df.columns])
