@@ -55,28 +55,47 @@ def crashes_per_hour(crashes: DataFrame) -> DataFrame:
 def dataset_overview(crashes: DataFrame, vehicles: DataFrame, persons: DataFrame) -> DataFrame:
     """Per crash year: volumes and missing-data measures, each with a percent.
 
-    Each feed is aggregated to one row per year *before* the joins, so the
-    joins see at most one row per year on each side; those sides are
-    broadcast, their size being bounded by the number of years.
+    The three feeds are tagged and unioned into one narrow frame (feed,
+    year, collision id and 0/1 missing flags), so a single aggregation
+    computes every feed's distinct and non-NULL id counts and flag sums in
+    one pass: one scan stage and two shuffles of partial aggregates, instead
+    of an aggregation chain per feed plus joins.  A last aggregation over the
+    at most three rows per year lays the feeds side by side.
     """
-    c = crashes.groupBy("year").agg(
-        F.count_distinct("collision_id").alias("dc"),
-        F.count("collision_id").alias("nc"),
-        F.count_if(F.col("borough").isNull()).alias("no_borough_data"),
-        F.count_if(F.col("contr_f_vhc_1").isNull()).alias("no_contr_f_data"),
-    )
-    v = vehicles.groupBy("year").agg(
-        F.count_distinct("collision_id").alias("dv"),
-        F.count("collision_id").alias("nv"),
-        F.count_if(F.col("vhc_type").isNull()).alias("no_vhc_type_data"),
+
+    def flag(cond):
+        return cond.cast("int")
+
+    zero = F.lit(0)
+    tagged = (
+        crashes.select(
+            F.lit("c").alias("feed"), "year", "collision_id",
+            flag(F.col("borough").isNull()).alias("f1"), flag(F.col("contr_f_vhc_1").isNull()).alias("f2"),
+        )
+        .unionByName(vehicles.select(
+            F.lit("v").alias("feed"), "year", "collision_id", flag(F.col("vhc_type").isNull()).alias("f1"), zero.alias("f2"),
+        ))
+        .unionByName(persons.select(
+            F.lit("p").alias("feed"), "year", "collision_id",
+            flag(F.col("age").isNull()).alias("f1"), flag(F.col("sex").isNull() | (F.col("sex") == "U")).alias("f2"),
+        ))
     )
-    p = persons.groupBy("year").agg(
-        F.count_distinct("collision_id").alias("dp"),
-        F.count("collision_id").alias("np"),
-        F.count_if(F.col("age").isNull()).alias("no_age_data"),
-        F.count_if(F.col("sex").isNull() | (F.col("sex") == "U")).alias("no_sex_data"),
+    per_feed = tagged.groupBy("feed", "year").agg(
+        F.count_distinct("collision_id").alias("d"),
+        F.count("collision_id").alias("n"),
+        F.sum("f1").alias("f1"),
+        F.sum("f2").alias("f2"),
     )
-    joined = c.join(F.broadcast(v), "year", "left").join(F.broadcast(p), "year", "left")
+
+    def pick(feed: str, column: str):
+        return F.max(F.when(F.col("feed") == feed, F.col(column)))
+
+    yearly = per_feed.groupBy("year").agg(
+        pick("c", "d").alias("dc"), pick("c", "n").alias("nc"), pick("c", "f1").alias("no_borough_data"),
+        pick("c", "f2").alias("no_contr_f_data"), pick("v", "d").alias("dv"), pick("v", "n").alias("nv"),
+        pick("v", "f1").alias("no_vhc_type_data"), pick("p", "d").alias("dp"), pick("p", "n").alias("np"),
+        pick("p", "f1").alias("no_age_data"), pick("p", "f2").alias("no_sex_data"),
+    ).where(F.col("dc").isNotNull())
     dc, nc = F.col("dc"), F.col("nc")
     nv, np_ = F.coalesce(F.col("nv"), F.lit(0)), F.coalesce(F.col("np"), F.lit(0))
     no_vhc = dc - F.coalesce(F.col("dv"), F.lit(0))
@@ -84,7 +103,7 @@ def dataset_overview(crashes: DataFrame, vehicles: DataFrame, persons: DataFrame
     no_vhc_type = F.coalesce(F.col("no_vhc_type_data"), F.lit(0))
     no_age = F.coalesce(F.col("no_age_data"), F.lit(0))
     no_sex = F.coalesce(F.col("no_sex_data"), F.lit(0))
-    return joined.select(
+    return yearly.select(
         F.col("year"),
         dc.alias("total_crashes_am"),
         nv.cast("bigint").alias("total_vhc_am"),
@@ -93,9 +112,9 @@ def dataset_overview(crashes: DataFrame, vehicles: DataFrame, persons: DataFrame
         percent_2dp(no_vhc, dc).alias("no_vhc_data_pct"),
         no_person.cast("bigint").alias("no_person_data_am"),
         percent_2dp(no_person, dc).alias("no_person_data_pct"),
-        F.col("no_borough_data"),
+        F.col("no_borough_data").cast("bigint").alias("no_borough_data"),
         percent_2dp("no_borough_data", nc).alias("no_borough_data_pct"),
-        F.col("no_contr_f_data"),
+        F.col("no_contr_f_data").cast("bigint").alias("no_contr_f_data"),
         percent_2dp("no_contr_f_data", nc).alias("no_contr_f_data_pct"),
         no_vhc_type.cast("bigint").alias("no_vhc_type_data"),
         percent_2dp_or_zero(no_vhc_type, nv).alias("no_vhc_type_data_pct"),

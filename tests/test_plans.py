@@ -1,5 +1,5 @@
 """Plan checks: pruning and pushdown reach the scan, top-k avoids a global sort,
-summaries stay free of Python UDFs, and joins between feeds join aggregates."""
+summaries stay free of Python UDFs, and the yearly overview needs no join."""
 
 from __future__ import annotations
 
@@ -49,8 +49,8 @@ def test_summaries_run_without_python(spark, small_dir):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_overview_joins_yearly_aggregates_by_broadcast(spark, small_dir):
+def test_overview_needs_no_join_between_feeds(spark, small_dir):
     data = CrashData(spark, small_dir)
     plan = plan_of(summaries.dataset_overview(data.crashes(), data.vehicles(), data.persons()))
-    assert plan.count("BroadcastHashJoin") == 2
-    assert "SortMergeJoin" not in plan
+    assert "Join" not in plan
+    assert "Union" in plan
