@@ -67,3 +67,18 @@ def test_jdbc_roundtrip_returns_the_summary(spark, small_dir):
     summary = jobs.crashes_per_hour(spark, small_dir)
     assert back.schema.simpleString() == summary.schema.simpleString()
     assert back.collect() == summary.collect()
+
+
+def test_full_refresh_reports_what_each_job_writes(spark, small_dir):
+    reported = {r["table_name"]: r["rows"] for r in jobs.full_refresh(spark, small_dir).collect()}
+    assert list(reported) == [
+        "crashes", "vehicles", "persons", "crashes_per_hour", "dataset_overview", "crash_profile", "top_intersections",
+        "overall_totals", "vehicle_type_mix", "top_contributing_factors", "monthly_trend",
+    ]
+    assert reported["crashes"] == jobs.ingest_crashes(spark, small_dir).count()
+    assert reported["persons"] == jobs.ingest_persons(spark, small_dir).count()
+    for name in ("crashes_per_hour", "dataset_overview", "crash_profile", "top_intersections",
+                 "overall_totals", "vehicle_type_mix", "top_contributing_factors", "monthly_trend"):
+        assert reported[name] == getattr(jobs, name)(spark, small_dir).count(), name
+    refreshed = {r["table_name"]: r["rows"] for r in jobs.refresh_summaries(spark, small_dir).collect()}
+    assert refreshed == {k: reported[k] for k in ("crashes_per_hour", "dataset_overview", "crash_profile", "top_intersections")}
