@@ -142,7 +142,6 @@ def replace_years(
     table_path: str,
     years: list[int],
     empty_schema_ddl: str,
-    files_per_year: int = 4,
 ) -> dict[int, int]:
     """Replace the requested years of a year-partitioned Parquet table.
 
@@ -152,10 +151,12 @@ def replace_years(
     overwritten with an empty partition so it ends empty.  Returns the row
     count of every requested year after the write.
 
-    Rows are shuffled on (year, a hash of the whole row) so that each year
-    is written by ``files_per_year`` tasks: one busy year never lands in a
-    single task, and the table does not get one file per year per input split.
-    The hash is deterministic, so a retried task writes the same rows.
+    Rows are rebalanced on ``year`` before the write (the ``rebalance``
+    hint): adaptive execution splits a year holding many rows over as many
+    tasks as its size needs and merges small ones, so one busy year never
+    lands in a single task and the table does not get one file per year per
+    input split, at any data size.  The shuffle hashes deterministic input,
+    so a retried task writes the same rows.
 
     Which years received rows is read from the file listing: every file the
     write commits carries the job's unique id in its name, so a requested
@@ -164,9 +165,8 @@ def replace_years(
     """
     spark = df.sparkSession
     before = {y: list_files(spark, f"{table_path}/year={y}") for y in years}
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_year))
     (
-        df.repartition(F.col("year"), spread)
+        df.hint("rebalance", "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
