@@ -302,7 +302,7 @@ def crash_state_as_of(spark: SparkSession, data_dir: str, moment: str = "2020-01
 
 
 def upsert_crashes_incremental(
-    spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01 00:00:00", buckets: int = 64
+    spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01 00:00:00", buckets: int | None = None
 ) -> DataFrame:
     """Build the current-state crash table from rows landed before ``cutoff``,
     then merge the later rows into it as upserts keyed by collision_id.
@@ -319,8 +319,8 @@ def upsert_crashes_incremental(
     storage.write_bucketed(latest_by_key(raw.where(F.col("landed_at") < moment), "collision_id"), table, "collision_id", buckets)
     staging = storage.scratch(spark, "crash-merge")
     storage.merge_into_bucketed(
-        raw.where(F.col("landed_at") >= moment), table, "collision_id", buckets, staging,
-        lambda current, incoming: merge_latest(current, incoming, "collision_id"),
+        raw.where(F.col("landed_at") >= moment), table, "collision_id", staging,
+        lambda current, incoming: merge_latest(current, incoming, "collision_id"), buckets,
     )
     return storage.read_bucketed(spark, table, raw.schema).select(*raw.columns)
 

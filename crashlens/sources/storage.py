@@ -200,8 +200,23 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def write_bucketed(df: DataFrame, table_path: str, key: str, buckets: int) -> None:
+def table_buckets(spark: SparkSession, table_path: str, buckets: int | None = None) -> int:
+    """Bucket count of a bucketed table.
+
+    An existing table keeps the count recorded when it was created, so every
+    key stays in its bucket.  A new table takes ``buckets`` or, by default,
+    the session's shuffle partition count, which a cluster sizes to its data.
+    """
+    recorded = read_marker(spark, f"{table_path}/_buckets")
+    if recorded:
+        return int(recorded.strip())
+    return int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def write_bucketed(df: DataFrame, table_path: str, key: str, buckets: int | None = None) -> None:
     """Write a keyed table as Parquet partitioned by key bucket, replacing it."""
+    spark = df.sparkSession
+    buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
     (
         df.withColumn("bucket", bucket_of(key, buckets))
         .repartition("bucket")
@@ -209,6 +224,7 @@ def write_bucketed(df: DataFrame, table_path: str, key: str, buckets: int) -> No
         .partitionBy("bucket")
         .parquet(table_path)
     )
+    write_marker(spark, f"{table_path}/_buckets", str(buckets))
 
 
 def read_bucketed(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
@@ -222,7 +238,7 @@ def read_bucketed(spark: SparkSession, table_path: str, schema=None) -> DataFram
 
 
 def merge_into_bucketed(
-    incoming: DataFrame, table_path: str, key: str, buckets: int, staging_path: str, merge
+    incoming: DataFrame, table_path: str, key: str, staging_path: str, merge, buckets: int | None = None
 ) -> None:
     """Upsert ``incoming`` into a bucketed table, rewriting only the buckets it touches.
 
@@ -238,6 +254,7 @@ def merge_into_bucketed(
     repeats step 3, so no bucket is merged from a half-replaced table.
     """
     spark = incoming.sparkSession
+    buckets = table_buckets(spark, table_path, buckets)
     tagged = incoming.withColumn("bucket", bucket_of(key, buckets))
     if not path_exists(spark, f"{staging_path}/_SUCCESS"):
         touched = sorted(r["bucket"] for r in tagged.select("bucket").distinct().collect())
@@ -262,3 +279,5 @@ def merge_into_bucketed(
         .partitionBy("bucket")
         .parquet(table_path)
     )
+    if not path_exists(spark, f"{table_path}/_buckets"):
+        write_marker(spark, f"{table_path}/_buckets", str(buckets))

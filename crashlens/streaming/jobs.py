@@ -58,7 +58,7 @@ def ingest_crash_stream(stream: DataFrame, table_path: str, checkpoint: str, yea
 
 
 def latest_state_stream(
-    stream: DataFrame, state_path: str, checkpoint: str, key: str = "collision_id", buckets: int = 64
+    stream: DataFrame, state_path: str, checkpoint: str, key: str = "collision_id", buckets: int | None = None
 ) -> None:
     """Upsert each micro-batch into a current-state table keyed by ``key``.
 
@@ -74,8 +74,8 @@ def latest_state_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         storage.merge_into_bucketed(
-            batch, table, key, buckets, f"{state_path}/merges/batch={batch_id}",
-            lambda current, incoming: merge_latest(current, incoming, key),
+            batch, table, key, f"{state_path}/merges/batch={batch_id}",
+            lambda current, incoming: merge_latest(current, incoming, key), buckets,
         )
 
     _run(stream.writeStream.foreachBatch(upsert), checkpoint)

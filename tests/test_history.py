@@ -82,3 +82,18 @@ def test_full_refresh_reports_what_each_job_writes(spark, small_dir):
         assert reported[name] == getattr(jobs, name)(spark, small_dir).count(), name
     refreshed = {r["table_name"]: r["rows"] for r in jobs.refresh_summaries(spark, small_dir).collect()}
     assert refreshed == {k: reported[k] for k in ("crashes_per_hour", "dataset_overview", "crash_profile", "top_intersections")}
+
+
+def test_bucketed_table_keeps_its_bucket_count(spark):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="bucketed-") + "/state"
+    current = rows(spark, [(i, "A", "0", t(1)) for i in range(20)])
+    storage.write_bucketed(current, path, "id", buckets=8)
+    incoming = rows(spark, [(3, "B", "1", t(2)), (30, "C", "0", t(2))])
+    staging = tempfile.mkdtemp(prefix="staging-") + "/merge"
+    storage.merge_into_bucketed(incoming, path, "id", staging, lambda c, i: merge_latest(c, i, "id"), buckets=3)
+    assert storage.table_buckets(spark, path) == 8
+    got = storage.read_bucketed(spark, path).collect()
+    expected = [(i, "A", "0", t(1)) for i in range(20) if i != 3] + [(3, "B", "1", t(2)), (30, "C", "0", t(2))]
+    assert sorted(map(tuple, got)) == sorted(expected)
