@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def left_join_spreading_nulls(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: str, buckets: int = 64
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: str, buckets: int | None = None
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``, with NULL keys spread out.
 
@@ -16,9 +16,11 @@ def left_join_spreading_nulls(
     with no vehicle) that partition becomes the straggler.  Here the join
     also matches on a salt that is 0 for non-NULL keys and a hash of
     ``spread_by`` otherwise, so NULL-key rows spread over ``buckets``
-    partitions.  Matching is unchanged because the right side's salt is 0
-    and a NULL key never equals anything.
+    partitions (by default the session's shuffle partition count).
+    Matching is unchanged because the right side's salt is 0 and a NULL
+    key never equals anything.
     """
+    buckets = int(buckets or left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)) + 1).otherwise(F.lit(0))
     salted_left = left.withColumn("_join_salt", salt.cast("int"))
     salted_right = right.withColumn("_right_salt", F.lit(0))
