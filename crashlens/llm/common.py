@@ -46,6 +46,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(df: DataFrame, key: str | Column, rows: int) -> DataFrame:
+    """About ``rows`` rows of a table, and never over twice as many, chosen by a hash of ``key``; all rows of a smaller table."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) <= int(share * (1 << 30))).limit(2 * rows)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text starts (and the last one ends)."""
     texts = texts.cast(pa.large_binary())

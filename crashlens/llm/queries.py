@@ -11,11 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.classifier import score_quality, train_classifier
 from crashlens.llm.common import documents
 from crashlens.llm.exact import exact_duplicates
+from crashlens.llm.language import held_out, identify_language, learn_languages, read_pieces
+from crashlens.llm.licences import scan_licences
 from crashlens.llm.mixing import mix, word_count
 from crashlens.llm.packing import pack_documents
 from crashlens.llm.passages import remove_repeated_passages
+from crashlens.llm.private import personal_data, train_tagger
 from crashlens.llm.quality import quality_rules
 from crashlens.llm.simhash import near_duplicates
 
@@ -59,3 +63,30 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """What is left of each document once passages of smaller documents are cut."""
     left = remove_repeated_passages(documents(spark, folder))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of plain matches, and all spans."""
+    docs = documents(spark, folder, "doc_id", "text")
+    found = personal_data(docs, train_tagger(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def licences_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states, and the sentences that show them."""
+    return scan_licences(documents(spark, folder, "doc_id", "text")).drop("text")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, learned from those that are not held out."""
+    docs = documents(spark, folder, "doc_id", "text", "lang")
+    model = learn_languages(docs, read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    found = identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from labelled ones that are not held out."""
+    docs = documents(spark, folder, "doc_id", "text")
+    scored = score_quality(docs, train_classifier(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
