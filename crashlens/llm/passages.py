@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,15 @@ _PART_BYTES = 1 << 27
 _LAST = np.iinfo(np.int64).max
 
 
+def _squeezed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One compressed value for each run of ``values``; texts are most of what is shuffled."""
+    return pa.array([zstandard.compress(values[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])], pa.binary())
+
+
+def _loose(squeezed: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(squeezed.as_buffer()), kind)
+
+
 def _eights(data: np.ndarray, n: int) -> np.ndarray:
     """The eight bytes from each of the first ``n`` positions as one number; zeros follow the data."""
     padded = np.zeros(n + 7, np.uint8)
@@ -108,13 +118,13 @@ def _to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + CHUNK_BYTES, side="right")))
             data, starts = text_bytes(texts.slice(at, end - at))
             yield pa.RecordBatch.from_pydict({
-                "ids": pa.array([ids.slice(at, end - at).to_pylist()], pa.list_(pa.int64())), "starts": pa.array([starts]), "data": pa.array([data.tobytes()]),
+                "ids": pa.array([ids.slice(at, end - at).to_pylist()], pa.list_(pa.int64())), "starts": pa.array([starts]), "data": _squeezed(data, np.array([0, len(data)])),
             })
             at = end
 
 
 def _chunk(row: pa.RecordBatch | pa.Table, at: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row["data"][at].as_buffer(), np.uint8), np.array(row["starts"][at].values)
+    return _loose(row["data"][at], np.uint8), np.array(row["starts"][at].values)
 
 
 def _split(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -222,17 +232,20 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         bounds, part = _split((mark[heads] >> shift).astype(np.int64))
         inside, _ = _split((mark >> shift).astype(np.int64))
         local = code - np.repeat(bounds[:-1], np.diff(inside))
+        strings, edges = text_bytes(coded.dictionary)
         return pa.table({
             "chunk": pa.repeat(key[0], len(part)).cast(pa.int64()), "part": part,
-            "strings": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), coded.dictionary.cast(pa.binary())),
+            "strings": _squeezed(strings, edges[bounds]), "lengths": _squeezed(np.diff(edges).astype(np.int32), bounds),
             "least": _lists(least, bounds), "most": _lists(most, bounds),
-            "code": _lists(local.astype(np.int32), inside), "first": _lists(first, inside), "doc": _lists(doc.astype(np.int32), inside),
+            "code": _squeezed(local.astype(np.int32), inside), "first": _squeezed(first.astype(np.int32), inside), "doc": _squeezed(doc.astype(np.int32), inside),
         })
 
     def smallest(key: tuple, table: pa.Table) -> pa.Table:
-        lists = table["strings"].combine_chunks()
-        counts = np.array(lists.value_lengths(), np.int64)
-        coded = lists.flatten().cast(pa.large_binary()).dictionary_encode()
+        lengths = [_loose(x, np.int32) for x in table["lengths"]]
+        counts = np.array([len(x) for x in lengths])
+        length = np.concatenate(lengths).astype(np.int64)
+        strings = np.concatenate([_loose(x, np.uint8) for x in table["strings"]])
+        coded = _substrings(strings, np.cumsum(length) - length, length).dictionary_encode()
         code = np.array(coded.indices, np.int64)
         firsts = np.full(len(coded.dictionary), _LAST)
         np.minimum.at(firsts, code, np.array(table["least"].combine_chunks().flatten()))
@@ -257,7 +270,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         ids = np.array(chunk["ids"][0].values.fill_null(_LAST))
         edges = np.zeros(len(data) + 1, np.int64)
         for row in range(found.num_rows):
-            code, first, doc, run_code, begin, end, least = (np.array(found[c][row].values) for c in ("code", "first", "doc", "run_code", "begin", "end", "smallest"))
+            code, first, doc = (_loose(found[c][row], np.int32) for c in ("code", "first", "doc"))
+            run_code, begin, end, least = (np.array(found[c][row].values) for c in ("run_code", "begin", "end", "smallest"))
             # Each run applies to every place of its stretch; places are sorted by code here.
             order = np.argsort(code, kind="stable")
             at = np.searchsorted(code[order], run_code)
@@ -280,10 +294,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     marks = chunks.select("chunk", "starts", "data").mapInArrow(marks_of, "part bigint, chunk bigint, marks array<int>")
     known = marks.groupBy("part").applyInArrow(common, "chunk bigint, part bigint, marks array<int>")
-    fields = "chunk bigint, part bigint, strings array<binary>, least array<bigint>, most array<bigint>, code array<int>, first array<bigint>, doc array<int>"
+    fields = "chunk bigint, part bigint, strings binary, lengths binary, least array<bigint>, most array<bigint>, code binary, first binary, doc binary"
     meeting = stored(chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(stretches_of, fields), "passages-stretches")
     fields = "of_chunk bigint, of_part bigint, run_code array<int>, begin array<int>, end array<int>, smallest array<bigint>"
-    runs = meeting.select("part", "chunk", "strings", "least", "most").groupBy("part").applyInArrow(smallest, fields)
+    runs = meeting.select("part", "chunk", "strings", "lengths", "least", "most").groupBy("part").applyInArrow(smallest, fields)
     same = (F.col("chunk") == F.col("of_chunk")) & (F.col("part") == F.col("of_part"))
     found = meeting.select("chunk", "part", "code", "first", "doc").join(runs, same).drop("of_chunk", "of_part", "part")
     return chunks.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
