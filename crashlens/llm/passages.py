@@ -79,7 +79,9 @@ def _marks(data: np.ndarray) -> np.ndarray:
         h = np.minimum(h[:-width], h[width:])
         width *= 2
     rest = shifts + 1 - width
-    return (np.minimum(h[:-rest], h[rest:]) if rest else h)[:n]
+    least = (np.minimum(h[:-rest], h[rest:]) if rest else h)[:n]
+    # Smallest hashes are small; an odd factor spreads them evenly again and keeps them apart.
+    return (least * np.uint64(0x9E3779B97F4A7C15)) & np.uint64((1 << _MARK_BITS) - 1)
 
 
 def _stretches(data: np.ndarray, starts: np.ndarray, at_once: int = 1 << 18) -> tuple[np.ndarray, ...]:
