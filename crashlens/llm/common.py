@@ -140,14 +140,19 @@ def rank_parts(rows: int) -> int:
 
 
 _BLANK = np.isin(np.arange(256), list(BLANKS))
+_STOP = np.isin(np.arange(256), list(b".,"))
+_LETTER = np.isin(np.arange(256), list(range(65, 91)) + list(range(97, 123)))
 
 
-def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of some texts in a row, as bytes, and where each text's words start (and the last one's end)."""
+def words(texts: pa.Array, split_stops: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """All words of some texts in a row, as bytes, and where each text's words start (and the last one's end).
+
+    With ``split_stops``, a full stop or comma after an ASCII letter starts a word of its own.
+    """
     data, starts = text_bytes(texts)
     blank = _BLANK[data]
     begins = ~blank
-    begins[1:] &= blank[:-1]
+    begins[1:] &= blank[:-1] | (_STOP[data[1:]] & _LETTER[data[:-1]] if split_stops else False)
     heads = starts[:-1][np.diff(starts) > 0]
     begins[heads] = ~blank[heads]
     at = np.flatnonzero(begins)

@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +78,8 @@ def _tokens(definition: str) -> WordTokens:
 def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Tokenize whole documents and cut them into pieces of at most ``capacity`` ids.
 
-    ``tokenizer`` is a tokenizer file whose tokens never span white space.
+    ``tokenizer`` is a tokenizer file that lower-cases and whose tokens never
+    span white space, or a letter and the full stop or comma after it.
     ``end_id`` follows each document, so a null or empty text is one id.
     Returns the rows of ``docs`` once for each piece, in a struct ``doc``, with
     ``start`` (ids before the piece), ``length``, ``doc_tokens`` and ``ids``
@@ -86,7 +88,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity:
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def pieces(texts: pa.Array) -> tuple:
-        found, first = words(texts)
+        # The tokenizer lower-cases and always splits before these stops; doing so first leaves fewer distinct words.
+        plain = not pc.any(pc.match_substring(texts, "<|")).as_py()
+        found, first = words(pc.ascii_lower(texts) if plain else texts, split_stops=True)
         coded = found.dictionary_encode()
         ids = [*_tokens(definition).ids(coded.dictionary.to_pylist()), np.uint32(end_id).tobytes()]
         data = np.frombuffer(b"".join(ids), np.uint32)
