@@ -5,7 +5,7 @@ id.  Sorting all suffixes of a corpus would move many times its size, so the
 work is split by a mark that equal strings share:
 
 1. Texts are stored in chunks.  The mark of a string is the smallest hash of the
-   24-byte strings in it; neighbouring strings mostly have the same mark, and
+   20-byte strings in it; neighbouring strings mostly have the same mark, and
    such a run is handled as one stretch of text.
 2. Chunks exchange only their marks, to learn which ones other texts have too.
    A string whose mark occurs in one document has no repeat.
@@ -37,9 +37,8 @@ from crashlens.llm.quality import grouped
 PASSAGE_BYTES = 50
 
 CHUNK_BYTES = 1 << 22
-_HASHED = 24
-#: Bits of a mark, and the fewest parts into which marks are dealt.
-_MARK_BITS = 40
+_HASHED = 20
+#: The fewest parts into which marks are dealt.
 _LEAST_PARTS = 256
 #: Text bytes for each part; more text is dealt into more parts.
 _PART_BYTES = 1 << 27
@@ -48,7 +47,7 @@ _LAST = np.iinfo(np.int64).max
 
 def _squeezed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One compressed value for each run of ``values``; texts are most of what is shuffled."""
-    return pa.array([zstandard.compress(values[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])], pa.binary())
+    return pa.array([zstandard.compress(values[a:b].tobytes(), 6) for a, b in zip(bounds, bounds[1:])], pa.binary())
 
 
 def _loose(squeezed: pa.Scalar, kind: type) -> np.ndarray:
@@ -62,7 +61,7 @@ def _eights(data: np.ndarray, n: int) -> np.ndarray:
     return np.ndarray((n,), "<u8", padded, 0, (1,)).copy()
 
 
-def _marks(data: np.ndarray) -> np.ndarray:
+def _marks(data: np.ndarray, bits: int) -> np.ndarray:
     """The mark of the string at each position, whether or not it is inside one text."""
     n, shifts = len(data), PASSAGE_BYTES - _HASHED
     q = _eights(data, n + PASSAGE_BYTES)
@@ -71,9 +70,9 @@ def _marks(data: np.ndarray) -> np.ndarray:
     h += q[8 : n + shifts + 8]
     h *= np.uint64(0xC2B2AE3D27D4EB4F)
     h ^= h >> np.uint64(29)
-    h += q[16 : n + shifts + 16]
+    h += q[12 : n + shifts + 12]
     h *= np.uint64(0x165667B19E3779F9)
-    h >>= np.uint64(64 - _MARK_BITS)
+    h >>= np.uint64(64 - bits)
     width = 1
     while 2 * width <= shifts + 1:
         h = np.minimum(h[:-width], h[width:])
@@ -81,16 +80,16 @@ def _marks(data: np.ndarray) -> np.ndarray:
     rest = shifts + 1 - width
     least = (np.minimum(h[:-rest], h[rest:]) if rest else h)[:n]
     # Smallest hashes are small; an odd factor spreads them evenly again and keeps them apart.
-    return (least * np.uint64(0x9E3779B97F4A7C15)) & np.uint64((1 << _MARK_BITS) - 1)
+    return (least * np.uint64(0x9E3779B97F4A7C15)) & np.uint64((1 << bits) - 1)
 
 
-def _stretches(data: np.ndarray, starts: np.ndarray, at_once: int = 1 << 18) -> tuple[np.ndarray, ...]:
+def _stretches(data: np.ndarray, starts: np.ndarray, bits: int, at_once: int = 1 << 18) -> tuple[np.ndarray, ...]:
     """Runs of strings with one mark: mark, document, first position and number of strings."""
     found = []
     whole = np.repeat(np.maximum(starts[1:] - PASSAGE_BYTES, -1), np.diff(starts))  # the last string of the position's text
     for at in range(0, len(data), at_once):
         end = min(len(data), at + at_once)
-        marks = _marks(data[at : end + PASSAGE_BYTES])[: end - at]
+        marks = _marks(data[at : end + PASSAGE_BYTES], bits)[: end - at]
         inside = np.arange(at, end) <= whole[at:end]
         new = inside.copy()
         new[1:] &= (marks[1:] != marks[:-1]) | ~inside[:-1]
@@ -191,30 +190,34 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "passages-chunks")
     total = chunks.agg(F.sum(F.element_at("starts", -1))).first()[0] or 0
     parts = max(_LEAST_PARTS, 1 << (total // _PART_BYTES).bit_length())
-    shift = np.uint64(_MARK_BITS - parts.bit_length() + 1)
+    # So many marks exist that few texts share one by chance; inside a part, 32 bits tell them apart.
+    bits = max(32, int(total).bit_length() + 6)
+    shift = np.uint64(bits - parts.bit_length() + 1)
     low = np.uint64((1 << int(shift)) - 1)
 
     def marks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                marks = np.unique(_stretches(*_chunk(batch, at))[0])
+                marks = np.unique(_stretches(*_chunk(batch, at), bits)[0])
                 bounds, part = _split((marks >> shift).astype(np.int64))
+                steps = np.diff(marks, prepend=np.uint64(0))
+                steps[bounds[:-1]] = (marks & low)[bounds[:-1]] if len(marks) else 0
                 yield pa.RecordBatch.from_pydict({
-                    "part": part, "chunk": pa.repeat(batch["chunk"][at], len(part)), "marks": _lists((marks & low).astype(np.uint32).view(np.int32), bounds),
+                    "part": part, "chunk": pa.repeat(batch["chunk"][at], len(part)), "marks": _squeezed(steps.astype(np.uint32), bounds),
                 })
 
     def common(key: tuple, table: pa.Table) -> pa.Table:
-        lists = table["marks"].combine_chunks()
-        counts = np.array(lists.value_lengths(), np.int64)
-        several = grouped(np.array(lists.flatten())) >= 0
+        lists = [np.cumsum(_loose(x, np.uint32), dtype=np.int64) for x in table["marks"]]
+        counts, marks = [len(x) for x in lists], np.concatenate(lists)
+        several = grouped(marks) >= 0
         chunk = np.repeat(np.array(table["chunk"]), counts)[several]
         bounds, of = _split(chunk)
-        return pa.table({"chunk": of, "part": pa.repeat(key[0], len(of)).cast(pa.int64()), "marks": _lists(np.array(lists.flatten())[several], bounds)})
+        return pa.table({"chunk": of, "part": pa.repeat(key[0], len(of)).cast(pa.int64()), "marks": _lists(marks[several].astype(np.uint32).view(np.int32), bounds)})
 
     def stretches_of(key: tuple, chunk: pa.Table, known: pa.Table) -> pa.Table:
         data, starts = _chunk(chunk)
         ids = np.array(chunk["ids"][0].values.fill_null(_LAST))
-        mark, doc, first, number = _stretches(data, starts)
+        mark, doc, first, number = _stretches(data, starts, bits)
         lists = known["marks"].combine_chunks() if known.num_rows else pa.array([], pa.list_(pa.int32()))
         base = np.repeat(np.array(known["part"], np.uint64) << shift, np.array(lists.value_lengths(), np.int64))
         elsewhere = np.sort(base + np.array(lists.flatten(), np.int32).view(np.uint32))
@@ -294,7 +297,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         kept = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(kept_ends), pa.py_buffer(data[~removed])])
         return pa.table({"doc_id": chunk["ids"][0].values, "n_bytes": np.diff(starts), "n_removed": n_removed, "n_spans": n_spans, "kept": kept.cast(pa.binary())})
 
-    marks = chunks.select("chunk", "starts", "data").mapInArrow(marks_of, "part bigint, chunk bigint, marks array<int>")
+    marks = chunks.select("chunk", "starts", "data").mapInArrow(marks_of, "part bigint, chunk bigint, marks binary")
     known = marks.groupBy("part").applyInArrow(common, "chunk bigint, part bigint, marks array<int>")
     fields = "chunk bigint, part bigint, strings binary, lengths binary, least array<bigint>, most array<bigint>, code binary, first binary, doc binary"
     meeting = stored(chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(stretches_of, fields), "passages-stretches")

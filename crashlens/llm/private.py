@@ -179,13 +179,13 @@ class Tagger:
         self._back(codes[::-1], "b", back_steps, wanted[::-1, :, self.hidden :], slopes)
         return {k: s / rows for k, s in slopes.items()}
 
-    def train(self, codes: np.ndarray, tags: np.ndarray, rounds: int = 8, rows: int = 64, rate: float = 0.01, seed: int = 0) -> None:
-        """Fit by Adam steps over shuffled batches."""
+    def train(self, codes: np.ndarray, tags: np.ndarray, steps: int = 320, rows: int = 64, rate: float = 0.01, seed: int = 0) -> None:
+        """Fit by so many Adam steps over shuffled batches, whatever the number of examples."""
         rng, step = np.random.default_rng(seed), 0
         mean, square = ({k: np.zeros_like(w) for k, w in self.weights.items()} for _ in range(2))
-        for _ in range(rounds):
+        while step < steps:
             order = rng.permutation(len(codes))
-            for at in range(0, len(order), rows):
+            for at in range(0, len(order), rows)[: steps - step]:
                 step += 1
                 pick = order[at : at + rows]
                 for k, s in self.slopes(codes[pick], tags[pick]).items():
