@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from crashlens.functions.tokens import NA_TOKENS
 
 # Month/day/year with one- or two-digit month and day.
-US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 # ISO year-month-day, optionally followed by 'T' and a time part.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}(T.*)?$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}(T.*)?\z"
 # Hour and minute: H:mm or HH:mm.
-TIME_PATTERN = r"^(\d{1,2}):(\d{2})$"
+TIME_PATTERN = r"^(\d{1,2}):(\d{2})\z"
 # Integer text: optional sign, digits, optionally '.' and zeros ('2.0').
-INTEGER_PATTERN = r"^[+-]?\d+(\.0*)?$"
+INTEGER_PATTERN = r"^[+-]?\d+(\.0*)?\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -6,27 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join_spreading_nulls(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: str, buckets: int | None = None
-) -> DataFrame:
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: str) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``, with NULL keys spread out.
 
     Rows whose key is NULL can never match, but a plain outer join still
-    hashes them all to one shuffle partition: with many such rows (persons
-    with no vehicle) that partition becomes the straggler.  Here the join
-    also matches on a salt that is 0 for non-NULL keys and a hash of
-    ``spread_by`` otherwise, so NULL-key rows spread over ``buckets``
-    partitions (by default the session's shuffle partition count).
-    Matching is unchanged because the right side's salt is 0 and a NULL
-    key never equals anything.
+    hashes them all to one shuffle partition.  Here such rows are shuffled by
+    ``spread_by``, which has the key's type, and the join condition also asks
+    for a key that isn't NULL, so they still match nothing.
+    """
+    keyed = left.withColumn("_join_key", F.coalesce(left_key, spread_by))
+    return keyed.join(right, (F.col("_join_key") == F.col(right_key)) & F.col(left_key).isNotNull(), "left").drop("_join_key")
+
+
+def left_join_splitting_keys(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, split_by: str, parts: int = 16
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` with each key's left rows split into ``parts``.
+
+    A hash of ``split_by`` picks a left row's part, and each right row is
+    repeated once for each part.  This suits a small right side with few rows
+    for each key, and a left side in which one key may have a large share.
     """
-    buckets = int(buckets or left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)) + 1).otherwise(F.lit(0))
-    salted_left = left.withColumn("_join_salt", salt.cast("int"))
-    salted_right = right.withColumn("_right_salt", F.lit(0))
-    joined = salted_left.join(
-        salted_right,
-        (salted_left[left_key] == salted_right[right_key]) & (salted_left["_join_salt"] == salted_right["_right_salt"]),
-        "left",
-    )
-    return joined.drop("_join_salt", "_right_salt")
+    dealt = left.withColumn("_left_part", F.pmod(F.xxhash64(split_by), F.lit(parts)).cast("int"))
+    repeated = right.withColumn("_right_part", F.explode(F.array(*[F.lit(i) for i in range(parts)])))
+    same = (F.col(left_key) == F.col(right_key)) & (F.col("_left_part") == F.col("_right_part"))
+    return dealt.join(repeated, same, "left").drop("_left_part", "_right_part")

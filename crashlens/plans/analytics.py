@@ -253,6 +253,14 @@ def factor_pairs(crashes: DataFrame) -> DataFrame:
     )
 
 
+def _below(text: str):
+    """A coordinate's text as a decimal of ten places, rounded down: further digits never lift it into the next cell."""
+    number = F.trim(text)
+    longer = F.regexp_extract(number, r"^([+-]?\d*\.\d{10})\d*[1-9]\d*\z", 1)
+    step = F.when(number.startswith("-"), F.lit("0.0000000001")).otherwise(F.lit("0")).cast("decimal(11,10)")
+    return F.when(longer != "", longer.try_cast("decimal(20,10)") - step).otherwise(number.try_cast("decimal(20,10)"))
+
+
 def hotspot_grid_cells(crashes_years: DataFrame, top: int = 25) -> DataFrame:
     """The ``top`` 0.005-degree cells with the most crashes.
 
@@ -260,8 +268,7 @@ def hotspot_grid_cells(crashes_years: DataFrame, top: int = 25) -> DataFrame:
     exact; ``crashes_years`` is the typed crash table with the raw
     coordinate text carried along in ``lat_text``/``lon_text``.
     """
-    lat_d = F.col("lat_text").try_cast("decimal(20,10)")
-    lon_d = F.col("lon_text").try_cast("decimal(20,10)")
+    lat_d, lon_d = _below("lat_text"), _below("lon_text")
     kept = crashes_years.where(
         F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull()
@@ -301,7 +308,8 @@ def factor_injury_lift(crashes: DataFrame) -> DataFrame:
 def _unordered_normalized_pair(a: str, b: str):
     """(lo, hi) of two normalized names in code point order, NULL when either is missing."""
     na, nb = normalized_or_null(a), normalized_or_null(b)
-    return F.least(na, nb), F.greatest(na, nb)
+    both = na.isNotNull() & nb.isNotNull()  # least and greatest alone would skip a missing name
+    return F.when(both, F.least(na, nb)), F.when(both, F.greatest(na, nb))
 
 
 def vehicle_type_pair_injuries(crashes: DataFrame) -> DataFrame:

@@ -69,8 +69,10 @@ def sample_crashes_by_borough(crashes: DataFrame, fraction: float = 0.01, seed:
 
     Each row is kept independently with probability ``fraction``, so every
     borough is sampled at the same rate (a stratified sample with equal
-    fractions) without listing the boroughs first.  The same seed on the
-    same input files gives the same sample.
+    fractions) without listing the boroughs first.  A row's values and the
+    seed decide, so the same seed gives the same sample however the files are
+    split; rows that are equal in every column share their fate.
     """
-    kept = crashes.where(F.col("borough").isNotNull()).select("collision_id", "crash_date", "borough", "injured", "killed")
-    return kept.where(F.rand(seed) < F.lit(fraction))
+    chance = F.pmod(F.xxhash64(F.lit(seed), *crashes.columns), F.lit(1 << 30)) / float(1 << 30)
+    kept = crashes.where(F.col("borough").isNotNull() & (chance < F.lit(fraction)))
+    return kept.select("collision_id", "crash_date", "borough", "injured", "killed")

@@ -83,8 +83,7 @@ def year_scan(spark: SparkSession, data_dir: str, years=(2016, 2017)) -> DataFra
     """One stored typed table read for a few years; the year filter prunes partitions."""
     data = CrashData(spark, data_dir)
     path = f"{storage.warehouse(spark, data_dir)}/blocks/year_scan"
-    if not storage.path_exists(spark, path):
-        ingest.ingest_feed(data.raw_crashes, CRASHES, path, DEFAULT_YEARS)
+    ingest.load_missing_years(data.raw_crashes, CRASHES, path, years)
     return ingest.read_typed(spark, path, CRASHES, years)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.parse import na_to_null, parse_date, try_parse_int
 from crashlens.functions.text import normalize_text
-from crashlens.operators.joins import left_join_spreading_nulls
+from crashlens.operators.joins import left_join_splitting_keys, left_join_spreading_nulls
 from crashlens.operators.versions import latest_by_key
 
 DEFAULT_YEARS = tuple(range(2012, 2024))
@@ -82,9 +82,10 @@ def casualty_reconciliation(raw_crashes: DataFrame, raw_persons: DataFrame, year
 def fatal_crash_details(raw_crashes: DataFrame, raw_vehicles: DataFrame, raw_persons: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
     """One row per current fatal crash with its vehicle count and persons killed.
 
-    Vehicles and persons are first reduced to the fatal crashes (a semi-join
-    on the fatal ids), then counted, so the counting touches only rows of
-    fatal crashes.
+    Vehicles and killed persons are counted per collision before they meet the
+    fatal crashes, so no join sees the many rows of one collision number.  A
+    person counts where the latest row says, even if an earlier row named
+    another crash.
     """
     crashes = latest_by_key(
         raw_crashes.select("collision_id", "crash_date", "borough", "number_of_persons_killed", "landed_at"), "collision_id"
@@ -95,16 +96,8 @@ def fatal_crash_details(raw_crashes: DataFrame, raw_vehicles: DataFrame, raw_per
         try_parse_int("number_of_persons_killed").alias("killed"),
     )
     fatal = crashes.where(F.year("crash_date").isin(list(years)) & (F.col("killed") > 0))
-    fatal_ids = fatal.select("collision_id")
-    vehicles = (
-        raw_vehicles.join(fatal_ids, "collision_id", "left_semi")
-        .groupBy("collision_id")
-        .agg(F.count_distinct("unique_id").alias("vehicles"))
-    )
-    persons = latest_by_key(
-        raw_persons.join(fatal_ids, "collision_id", "left_semi").select("unique_id", "collision_id", "person_injury", "landed_at"),
-        "unique_id",
-    )
+    vehicles = raw_vehicles.groupBy("collision_id").agg(F.count_distinct("unique_id").alias("vehicles"))
+    persons = latest_by_key(raw_persons.select("unique_id", "collision_id", "person_injury", "landed_at"), "unique_id")
     killed = (
         persons.where(F.col("person_injury") == "Killed")
         .groupBy("collision_id")
@@ -129,8 +122,8 @@ def crash_person_vehicle_wide(raw_persons: DataFrame, raw_vehicles: DataFrame, r
 
     Persons without a vehicle (NULL vehicle_id: pedestrians, cyclists) are
     spread over many partitions in the vehicle join instead of all meeting in
-    one; the catch-all collision number's many persons are split by adaptive
-    skew-join handling in the crash join.
+    one.  In the crash join, persons are dealt into parts by their id and crash
+    rows repeated for each part, which splits the catch-all collision number.
     """
     persons = latest_by_key(
         raw_persons.select("unique_id", "collision_id", "person_type", "person_injury", "vehicle_id", "landed_at"), "unique_id"
@@ -142,7 +135,7 @@ def crash_person_vehicle_wide(raw_persons: DataFrame, raw_vehicles: DataFrame, r
         F.col("collision_id").alias("c_id"), "borough", "crash_date"
     )
     with_vehicle = left_join_spreading_nulls(persons, vehicles, "vehicle_id", "v_id", "unique_id")
-    with_crash = with_vehicle.join(crashes, F.col("collision_id") == F.col("c_id"), "left")
+    with_crash = left_join_splitting_keys(with_vehicle, crashes, "collision_id", "c_id", "unique_id")
     return with_crash.select(
         "unique_id", "collision_id", "person_type", "person_injury", "vehicle_id", "vehicle_type", "borough", "crash_date"
     )

@@ -30,7 +30,18 @@ def ingest_feed(raw: DataFrame, spec: FeedSpec, table_path: str, years: Iterable
     """
     wanted = normalize_years(years)
     typed = typed_feed(raw, spec, wanted)
-    return storage.replace_years(typed, table_path, wanted, spec.ddl())
+    loaded = storage.replace_years(typed, table_path, wanted, spec.ddl())
+    for year in wanted:
+        storage.write_marker(raw.sparkSession, f"{table_path}/_loaded/{year}")
+    return loaded
+
+
+def load_missing_years(raw: DataFrame, spec: FeedSpec, table_path: str, years: Iterable[int]) -> None:
+    """Load the years of which no load into the table has finished yet."""
+    spark = raw.sparkSession
+    missing = [y for y in normalize_years(years) if not storage.path_exists(spark, f"{table_path}/_loaded/{y}")]
+    if missing:
+        ingest_feed(raw, spec, table_path, missing)
 
 
 def read_typed(spark: SparkSession, table_path: str, spec: FeedSpec, years: Iterable[int] | None = None) -> DataFrame:

@@ -139,8 +139,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_typed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     spec = FEEDS[feed]
     path = _typed_path(spark, data_dir, feed)
-    if not storage.path_exists(spark, path):
-        ingest.ingest_feed(CrashData(spark, data_dir).raw_feed(spec), spec, path, DEFAULT_YEARS)
+    ingest.load_missing_years(CrashData(spark, data_dir).raw_feed(spec), spec, path, DEFAULT_YEARS)
     return ingest.read_typed(spark, path, spec, DEFAULT_YEARS)
 
 
@@ -453,13 +452,21 @@ def crash_hotspot_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming ------------------------------------------------------------------------
 
 
+#: Files of a table that one streaming batch reads, so that a first run isn't one huge batch.
+FILES_PER_BATCH = 1000
+
+
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     root = f"{storage.warehouse(spark, data_dir)}/streams/{name}"
     return f"{root}/output", f"{root}/checkpoint"
 
 
 def _raw_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table as a stream: a single file, or a folder in which more files may arrive."""
     schema = CrashData(spark, data_dir).raw(table).schema
+    path = f"{data_dir}/{table}.parquet"
+    if storage.is_folder(spark, path):
+        return streams.feed_stream(spark, path, "*", schema, FILES_PER_BATCH)
     return streams.feed_stream(spark, data_dir, f"{table}.parquet", schema)
 
 

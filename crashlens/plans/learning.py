@@ -109,11 +109,12 @@ def person_injury_classifier(persons: DataFrame) -> DataFrame:
     return scored_persons(persons).select("unique_id", "year", "probability")
 
 
-def crash_count_forecast(crashes: DataFrame, target_year: int = 2022, history_years: int = 3) -> DataFrame:
+def crash_count_forecast(crashes: DataFrame, target_year: int = 2022, history_years: int = 10, fading: float = 0.5) -> DataFrame:
     """Monthly crash forecasts per borough for ``target_year`` from earlier years.
 
     The forecast is a smoothed seasonal profile: for each borough and month,
-    the mean count of that month over the last ``history_years`` years,
+    the mean count of that month over the last ``history_years`` years, each
+    year weighing ``fading`` times the next one,
     rescaled so its yearly total follows the borough's level in the latest
     year.  Averaging several years damps the noise of a single year's month,
     which a plain same-month-last-year forecast carries in full.  Boroughs
@@ -125,12 +126,14 @@ def crash_count_forecast(crashes: DataFrame, target_year: int = 2022, history_ye
         crashes.where(F.col("borough").isNotNull() & F.col("year").between(first, last))
         .groupBy("borough", "year", F.month("crash_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("faded", F.col("n") * F.pow(F.lit(fading), F.lit(last) - F.col("year")))
     )
+    weights = sum(fading**age for age in range(history_years))
     active = monthly.where(F.col("year") == last).select("borough").distinct()
-    per_month = monthly.groupBy("borough", "month").agg((F.sum("n") / F.lit(history_years)).alias("mean_n"))
+    per_month = monthly.groupBy("borough", "month").agg((F.sum("faded") / F.lit(weights)).alias("mean_n"))
     level = monthly.groupBy("borough").agg(
         F.sum(F.when(F.col("year") == last, F.col("n")).otherwise(0)).alias("last_total"),
-        (F.sum("n") / F.lit(history_years)).alias("mean_total"),
+        (F.sum("faded") / F.lit(weights)).alias("mean_total"),
     )
     scale = F.when(F.col("mean_total") > 0, F.col("last_total") / F.col("mean_total")).otherwise(F.lit(1.0))
     # Twelve calendar months per active borough: a fixed 12-row side, broadcast.

@@ -68,6 +68,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -221,6 +226,7 @@ def write_bucketed(df: DataFrame, table_path: str, key: str, buckets: int | None
         df.withColumn("bucket", bucket_of(key, buckets))
         .repartition("bucket")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # buckets of an earlier, larger count must go too
         .partitionBy("bucket")
         .parquet(table_path)
     )
@@ -269,6 +275,7 @@ def merge_into_bucketed(
             merged.withColumn("bucket", bucket_of(key, buckets))
             .repartition("bucket")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("bucket")
             .parquet(staging_path)
         )

@@ -193,24 +193,30 @@ def dedupe_stream(stream: DataFrame, table_path: str, checkpoint: str, key: str
 
 
 def person_crash_join_stream(
-    persons: DataFrame, crashes: DataFrame, table_path: str, checkpoint: str, within_days: int = 30, lateness: str = "1 day"
+    persons: DataFrame, crashes: DataFrame, table_path: str, checkpoint: str, within_days: int = 30, parts: int = 16
 ) -> None:
     """Pairs of person and crash rows of one collision landing at most ``within_days`` apart.
 
-    A stream-stream inner join with a time-range condition; watermarks on
-    both arrival times let the state of either side be dropped once no
-    future row of the other side can fall within range.
+    A stream-stream inner join with a time-range condition.  Files can arrive
+    in any order, so no row is ever too late: both sides stay in the state
+    store, and every pair is found whenever its second row comes.  Persons are
+    dealt into ``parts`` by their id and each crash row goes to all of them, so
+    that the many persons of the catch-all collision number don't share one
+    state partition.
     """
     p = persons.select(
-        "unique_id", F.col("collision_id").alias("p_collision"), "person_injury", F.col("landed_at").alias("person_landed_at")
-    ).withWatermark("person_landed_at", lateness)
+        "unique_id", F.col("collision_id").alias("p_collision"), "person_injury", F.col("landed_at").alias("person_landed_at"),
+        F.pmod(F.xxhash64("unique_id"), F.lit(parts)).cast("int").alias("p_part"),
+    )
     c = crashes.select(
-        F.col("collision_id").alias("c_collision"), "borough", F.col("landed_at").alias("crash_landed_at")
-    ).withWatermark("crash_landed_at", lateness)
+        F.col("collision_id").alias("c_collision"), "borough", F.col("landed_at").alias("crash_landed_at"),
+        F.explode(F.array(*[F.lit(i) for i in range(parts)])).alias("c_part"),
+    )
     window = F.expr(f"INTERVAL {within_days} DAYS")
     joined = p.join(
         c,
         (F.col("p_collision") == F.col("c_collision"))
+        & (F.col("p_part") == F.col("c_part"))
         & (F.col("person_landed_at") >= F.col("crash_landed_at") - window)
         & (F.col("person_landed_at") <= F.col("crash_landed_at") + window),
     ).select(
