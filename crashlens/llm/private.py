@@ -216,8 +216,14 @@ def _labels(length: int, spans: list[Span]) -> np.ndarray:
     return tags
 
 
-_LOOKS = (
-    lambda text: bool(re.fullmatch(r"\S+@\S+\.\S+", text)), _address, _luhn, _callable,
+def _looks_right(kind: int, text: str) -> bool:
+    """Whether what the tagger found has the form of its kind, which may be freer than the pattern's."""
+    form, valid = _FORMS[kind]
+    return bool(form.fullmatch(text)) and valid(text)
+
+
+_FORMS = (
+    (re.compile(r"[^\s@]+@[^\s@.]+(\.[^\s@.]+)+"), bool), (_IP, _address), (_CARD, _luhn), (re.compile(r"[+(]?[0-9][\x20()./0-9-]+[0-9]"), _callable),
 )
 
 
@@ -241,7 +247,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
         change = np.flatnonzero((np.diff(kind) != 0) | np.r_[tag[: len(text)] % 2 == 1, False])
         spans = [(int(kind[a + 1]), a, b) for a, b in zip(change.tolist(), change[1:].tolist()) if kind[a + 1] >= 0]
         spans = [(k, b - len(text[a:b].lstrip()), a + len(text[a:b].rstrip())) for k, a, b in spans]
-        found.append([s for s in spans if _LOOKS[s[0]](text[s[1] : s[2]])])
+        found.append([s for s in spans if _looks_right(s[0], text[s[1] : s[2]])])
     return found
 
 

@@ -175,6 +175,11 @@ def test_personal_data_patterns():
     ]
 
 
+def test_malformed_spans_of_the_tagger_are_dropped():
+    shown = [(1, "1..2.3"), (1, "1.2.3"), (1, "10.0.0.1"), (3, "212 555-0100"), (3, "(212) 555-0100"), (2, ""), (0, "a@b"), (0, "ä@b.example")]
+    assert [private._looks_right(*x) for x in shown] == [False, False, True, True, True, False, False, True]
+
+
 def test_tagger_finds_most_of_what_it_learned(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text")
     tagger = private.train_tagger(docs)
