@@ -46,6 +46,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, parts: int, name: str) -> DataFrame:
+    """Like ``stored``, dealt into ``parts`` buckets by ``key``: grouping by it later needs no further shuffle."""
+    table = f"{name}_{uuid.uuid4().hex}"
+    dealt = df.repartition(parts, key).write.option("compression", "zstd").option("path", f"{shared_folder(df.sparkSession)}/llm/{table}")
+    dealt.bucketBy(parts, key).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def sampled(df: DataFrame, key: str | Column, rows: int) -> DataFrame:
     """About ``rows`` rows of a table, and never over twice as many, chosen by a hash of ``key``; all rows of a smaller table."""
     share = min(1.0, rows / max(1, df.count()))

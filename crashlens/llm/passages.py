@@ -30,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import stored, text_bytes
+from crashlens.llm.common import stored, stored_by, text_bytes
 from crashlens.llm.quality import grouped
 
 #: Bytes in the shortest passage that is removed.
@@ -42,6 +42,9 @@ _HASHED = 20
 _LEAST_PARTS = 256
 #: Text bytes for each part; more text is dealt into more parts.
 _PART_BYTES = 1 << 27
+#: Text bytes for each bucket of chunks, and the most buckets that a table may have.
+_BUCKET_BYTES = 1 << 25
+_MOST_BUCKETS = 100_000
 _LAST = np.iinfo(np.int64).max
 
 
@@ -187,8 +190,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
     chunks = rows.mapInArrow(_to_chunks, "ids array<bigint>, starts array<bigint>, data binary")
-    chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "passages-chunks")
-    total = chunks.agg(F.sum(F.element_at("starts", -1))).first()[0] or 0
+    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = min(_MOST_BUCKETS, 8 + total // _BUCKET_BYTES)
+    # Texts are shuffled here only: both later steps over chunks find them in their buckets.
+    chunks = stored_by(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunk", buckets, "passages_chunks")
     parts = max(_LEAST_PARTS, 1 << (total // _PART_BYTES).bit_length())
     # So many marks exist that few texts share one by chance; inside a part, 32 bits tell them apart.
     bits = max(32, int(total).bit_length() + 6)
