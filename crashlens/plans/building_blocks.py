@@ -94,8 +94,10 @@ def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed crash rows of each year selected separately and concatenated, repeats kept."""
-    crashes = _crashes(spark, data_dir)
+    """Typed crash rows of each year, read from that year's partition and concatenated, repeats kept."""
+    path = f"{storage.warehouse(spark, data_dir)}/blocks/year_scan"
+    ingest.load_missing_years(CrashData(spark, data_dir).raw_crashes, CRASHES, path, DEFAULT_YEARS)
+    crashes = ingest.read_typed(spark, path, CRASHES).select(*_crashes(spark, data_dir).columns)
     out = crashes.where(F.col("year") == DEFAULT_YEARS[0])
     for y in DEFAULT_YEARS[1:]:
         out = out.unionByName(crashes.where(F.col("year") == y))

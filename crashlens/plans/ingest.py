@@ -4,11 +4,12 @@
   those years in the stored table.
 * :func:`apply_load_requests` replays the loader request log in order,
   recording each finished request so a restarted run skips it.
-* :func:`ingest_rejects` reports the rows loading drops or alters.
+* :func:`rejected_rows` gives the rows that loading drops or alters.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from crashlens.sources import storage
 from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS_BY_CODE, FeedSpec, normalize_years, typed_feed
 
 
+log = logging.getLogger(__name__)
+
+
 def ingest_feed(raw: DataFrame, spec: FeedSpec, table_path: str, years: Iterable[int] | None = DEFAULT_YEARS) -> dict[int, int]:
     """Load one raw feed into its typed table, replacing only ``years``.
 
@@ -33,6 +37,7 @@ def ingest_feed(raw: DataFrame, spec: FeedSpec, table_path: str, years: Iterable
     loaded = storage.replace_years(typed, table_path, wanted, spec.ddl())
     for year in wanted:
         storage.write_marker(raw.sparkSession, f"{table_path}/_loaded/{year}")
+    log.info("%s: loaded %d rows of %d years", spec.name, sum(loaded.values()), len(wanted))
     return loaded
 
 
@@ -115,8 +120,8 @@ def apply_load_requests(spark: SparkSession, raw_feeds: dict[str, DataFrame], re
     )
 
 
-def ingest_rejects(raw_feeds: dict[str, DataFrame], years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
-    """Raw rows that loading drops or alters, per feed and reason.
+def rejected_rows(raw_feeds: dict[str, DataFrame], years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """Raw rows that loading drops or alters, with feed and reason; ``row`` is the raw row as JSON.
 
     ``undated``: the date does not parse; ``out_of_range``: it parses to a
     year not loaded; ``bad_time``: a loaded row whose time text is present
@@ -132,7 +137,12 @@ def ingest_rejects(raw_feeds: dict[str, DataFrame], years: Iterable[int] = DEFAU
             .when(~F.year(day).isin(wanted), "out_of_range")
             .when(~is_missing_text("crash_time") & parse_time("crash_time").isNull(), "bad_time")
         )
-        frames.append(raw.select(F.lit(name).alias("feed"), reason.alias("reason")))
-    tagged = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    return tagged.where(F.col("reason").isNotNull()).groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rows"))
+        tagged = raw.select(F.lit(name).alias("feed"), reason.alias("reason"), F.to_json(F.struct(*raw.columns)).alias("row"))
+        frames.append(tagged.where(F.col("reason").isNotNull()))
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+def count_rejects(rejected: DataFrame) -> DataFrame:
+    """Number of rejected rows per feed and reason."""
+    return rejected.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -14,7 +14,7 @@ from crashlens.operators.versions import as_of, conflicting_versions, latest_by_
 from crashlens.plans import analytics, approximate, history, ingest, learning, network, quality, summaries
 from crashlens.sources import storage
 from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS
-from crashlens.sources.raw import CrashData
+from crashlens.sources.raw import CrashData, read_feed_csv
 from crashlens.streaming import jobs as streams
 
 # Output order of stored results, restored after reading them back.
@@ -93,27 +93,27 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loading --------------------------------------------------------------------
 
 
-def _ingest(spark: SparkSession, data_dir: str, feed: str, years=DEFAULT_YEARS) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, feed: str, years=DEFAULT_YEARS, csv: str | None = None) -> DataFrame:
     spec = FEEDS[feed]
-    data = CrashData(spark, data_dir)
+    raw = read_feed_csv(spark, csv) if csv else CrashData(spark, data_dir).raw_feed(spec)
     path = _typed_path(spark, data_dir, feed)
-    ingest.ingest_feed(data.raw_feed(spec), spec, path, years)
+    ingest.ingest_feed(raw, spec, path, years)
     return ingest.read_typed(spark, path, spec, years)
 
 
-def ingest_crashes(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataFrame:
-    """Load the crash feed into the typed year-partitioned crash table."""
-    return _ingest(spark, data_dir, "crashes", years)
+def ingest_crashes(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS, csv: str | None = None) -> DataFrame:
+    """Load the crash feed, or a published CSV of it, into the typed year-partitioned crash table."""
+    return _ingest(spark, data_dir, "crashes", years, csv)
 
 
-def ingest_vehicles(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataFrame:
-    """Load the vehicle feed into the typed year-partitioned vehicle table."""
-    return _ingest(spark, data_dir, "vehicles", years)
+def ingest_vehicles(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS, csv: str | None = None) -> DataFrame:
+    """Load the vehicle feed, or a published CSV of it, into the typed year-partitioned vehicle table."""
+    return _ingest(spark, data_dir, "vehicles", years, csv)
 
 
-def ingest_persons(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataFrame:
-    """Load the person feed into the typed year-partitioned person table."""
-    return _ingest(spark, data_dir, "persons", years)
+def ingest_persons(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS, csv: str | None = None) -> DataFrame:
+    """Load the person feed, or a published CSV of it, into the typed year-partitioned person table."""
+    return _ingest(spark, data_dir, "persons", years, csv)
 
 
 def apply_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +125,11 @@ def apply_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rows that loading drops or alters to a quarantine table; count them per feed and reason."""
     data = CrashData(spark, data_dir)
     raw = {name: data.raw_feed(spec) for name, spec in FEEDS.items()}
-    return ingest.ingest_rejects(raw)
+    quarantine = f"{storage.warehouse(spark, data_dir)}/quarantine"
+    return ingest.count_rejects(storage.publish_snapshot(ingest.rejected_rows(raw), quarantine))
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,12 +195,17 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _row_counts(spark, {**loaded, **stored, **written})
 
 
-def export_summaries_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "crashes_per_hour") -> DataFrame:
-    """Write the hourly crash summary to a database table and read it back."""
+def export_summaries_jdbc(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "crashes_per_hour", properties: dict | None = None
+) -> DataFrame:
+    """Write the hourly crash summary to a database table and read it back.
+
+    ``properties`` go to the database: driver class, user, password and so on.
+    """
     from crashlens.sources.jdbc import roundtrip
 
     result = summaries.crashes_per_hour(CrashData(spark, data_dir).crashes())
-    return roundtrip(result, table, url).orderBy(*ORDERS["crashes_per_hour"]())
+    return roundtrip(result, table, url, properties).orderBy(*ORDERS["crashes_per_hour"]())
 
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,17 +24,14 @@ TRAIN_YEARS = (2012, 2021)
 SCORE_YEARS = (2022, 2023)
 
 
+#: Hashed features: free text has no bound on its values, so no list of them is kept.
+HASHED_FEATURES = 1 << 14
+
+
 def _categorical_pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    # One indexer for all columns: the category counts are gathered in one pass.
-    indexer = StringIndexer(
-        inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep", stringOrderType="frequencyDesc"
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric, outputCol="features", handleInvalid="keep")
+    hasher = FeatureHasher(inputCols=categorical + numeric, outputCol="features", numFeatures=HASHED_FEATURES)
     model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
-    return Pipeline(stages=[indexer, encoder, assembler, model])
+    return Pipeline(stages=[hasher, model])
 
 
 def _fill(c: str):

@@ -92,22 +92,19 @@ def normalize_vehicle_types(raw_vehicles: DataFrame) -> DataFrame:
 
 
 def street_pairs(raw_crashes: DataFrame) -> DataFrame:
-    """Distinct (collision_id, street_a, street_b) of rows naming two different streets.
+    """(collision_id, street_a, street_b) of rows naming two different streets.
 
     Names are normalized and the pair ordered (street_a < street_b in code
-    point order), so (A, B) and (B, A) are one pair.  Exact repeats of
-    (collision, raw on street, raw cross street) are removed before the
-    normalization runs.
+    point order), so (A, B) and (B, A) are one pair.  Normalization runs once
+    for each pair of raw spellings, not for each crash.
     """
-    raw_pairs = raw_crashes.select("collision_id", "on_street_name", "cross_street_name").distinct()
-    named = raw_pairs.select(
-        "collision_id",
-        normalized_or_null("on_street_name").alias("a"),
-        normalized_or_null("cross_street_name").alias("b"),
+    streets = ["on_street_name", "cross_street_name"]
+    raw_pairs = raw_crashes.select("collision_id", *streets).dropna(subset=streets)
+    named = raw_pairs.select(*streets).distinct().select(
+        *streets, normalized_or_null("on_street_name").alias("a"), normalized_or_null("cross_street_name").alias("b")
     ).where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    lo = F.when(F.col("a") < F.col("b"), F.col("a")).otherwise(F.col("b"))
-    hi = F.when(F.col("a") < F.col("b"), F.col("b")).otherwise(F.col("a"))
-    return named.select("collision_id", lo.alias("street_a"), hi.alias("street_b"))
+    ordered = named.select(*streets, F.least("a", "b").alias("street_a"), F.greatest("a", "b").alias("street_b"))
+    return raw_pairs.join(ordered, streets).select("collision_id", "street_a", "street_b")
 
 
 def intersection_counts_normalized(raw_crashes: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.plans import ingest, summaries
+from crashlens.plans import ingest, jobs, summaries
 from crashlens.sources.feeds import CRASHES, PERSONS, VEHICLES, typed_feed
 from crashlens.sources.raw import read_feed_csv
 
@@ -137,3 +138,21 @@ def test_year_with_only_null_ids_gives_null_percents(spark):
     assert row["total_crashes_am"] == 0
     assert row["no_vhc_data_pct"] is None and row["no_borough_data_pct"] is None
     assert row["no_age_data_pct"] == 0.0
+
+
+def test_rejected_rows_are_kept_with_their_reason(spark):
+    # Made-up rows: a date with a line break after it, a year that is not loaded, an impossible time, a good row.
+    rows = [(1, "01/15/2016\n", None, "0"), (2, "01/15/1999", None, "0"), (3, "01/15/2016", "25:00", "0"), (4, "01/15/2016", "9:05", "0")]
+    raw = raw_crashes(spark, rows)
+    rejected = ingest.rejected_rows({"crashes": raw, "vehicles": raw.limit(0), "persons": raw.limit(0)})
+    found = {(r["feed"], r["reason"], json.loads(r["row"])["collision_id"]) for r in rejected.collect()}
+    assert found == {("crashes", "undated", 1), ("crashes", "out_of_range", 2), ("crashes", "bad_time", 3)}
+    assert {tuple(r) for r in ingest.count_rejects(rejected).collect()} == {("crashes", x, 1) for x in ("undated", "out_of_range", "bad_time")}
+
+
+def test_crash_job_loads_a_published_csv(spark):
+    folder = tempfile.mkdtemp(prefix="csv-job-")
+    raw = raw_crashes(spark, [(7, "01/15/2016", "9:05", "2")]).drop("landed_at").na.fill("")
+    raw.toDF(*[c.upper().replace("_", " ") for c in raw.columns]).write.option("header", True).csv(f"{folder}/feed")
+    loaded = jobs.ingest_crashes(spark, folder, csv=f"{folder}/feed").collect()
+    assert [(r["collision_id"], r["year"], r["injured"]) for r in loaded] == [(7, 2016, 2)]
