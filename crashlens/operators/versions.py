@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -77,3 +77,22 @@ def conflicting_versions(df: DataFrame, key: str, order_col: str = "landed_at")
     return per_key.where(F.col("versions") >= 2).select(
         key, "versions", changed.alias("changed_columns"), "first_landed", "last_landed"
     )
+
+
+def version_history(df: DataFrame, key: str, order_col: str = "landed_at") -> DataFrame:
+    """Every version of each key, numbered from 1, with the time span in which it was current.
+
+    Consecutive rows that differ in ``order_col`` alone are one version; a value
+    that changes and later returns starts a new one.
+    """
+    values = [c for c in df.columns if c not in (key, order_col)]
+    in_order = Window.partitionBy(key).orderBy(order_col)
+    row = F.struct(*values)
+    starts = df.withColumn("_new", ~F.lag(row).over(in_order).eqNullSafe(row)).where("_new")
+    return starts.select(
+        key,
+        F.row_number().over(in_order).alias("version"),
+        F.col(order_col).alias("valid_from"),
+        F.lead(order_col).over(in_order).alias("valid_to"),
+        *values,
+    )

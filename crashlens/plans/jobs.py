@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators.versions import as_of, conflicting_versions, latest_by_key, merge_latest
-from crashlens.plans import analytics, approximate, history, ingest, learning, network, quality, summaries
+from crashlens.operators.current import read_current
+from crashlens.operators.versions import as_of, conflicting_versions, latest_by_key, version_history
+from crashlens.plans import analytics, approximate, context, history, ingest, learning, network, quality, refresh, summaries
 from crashlens.sources import storage
-from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS
+from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS, check_required_columns
+from crashlens.sources.jdbc import publish_by_year
 from crashlens.sources.raw import CrashData, read_feed_csv
 from crashlens.streaming import jobs as streams
 
@@ -208,6 +210,27 @@ def export_summaries_jdbc(
     return roundtrip(result, table, url, properties).orderBy(*ORDERS["crashes_per_hour"]())
 
 
+def publish_feeds_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, driver: str | None = None, user: str | None = None, password: str | None = None
+) -> DataFrame:
+    """Load the feeds, replace a database table for each feed and year with them, and report what the tables hold."""
+    properties = {name: value for name, value in (("driver", driver), ("user", user), ("password", password)) if value is not None}
+    typed = {feed: _ingest(spark, data_dir, feed) for feed in FEEDS}
+    return publish_by_year(typed, DEFAULT_YEARS, url, properties)
+
+
+def load_published_csvs(spark: SparkSession, files: dict[str, str], root: str, years=DEFAULT_YEARS) -> DataFrame:
+    """Load published CSV files, named by feed, into typed year tables under ``root``; return the crash table.
+
+    All files are checked for their required columns before anything is written.
+    """
+    raw = {feed: read_feed_csv(spark, path) for feed, path in files.items()}
+    for feed, rows in raw.items():
+        check_required_columns(rows, FEEDS[feed])
+    for feed, rows in raw.items():
+        ingest.ingest_feed(rows, FEEDS[feed], f"{root}/{feed}", years)
+    return ingest.read_typed(spark, f"{root}/crashes", FEEDS["crashes"], years)
+
 
 # Analytics over the typed tables ---------------------------------------------
 
@@ -307,28 +330,26 @@ def crash_state_as_of(spark: SparkSession, data_dir: str, moment: str = "2020-01
     return as_of(CrashData(spark, data_dir).raw_crashes, "collision_id", moment)
 
 
-def upsert_crashes_incremental(
-    spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01 00:00:00", buckets: int | None = None
-) -> DataFrame:
-    """Build the current-state crash table from rows landed before ``cutoff``,
-    then merge the later rows into it as upserts keyed by collision_id.
+def crash_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every version of every crash record with the time span in which it was current."""
+    versions = version_history(CrashData(spark, data_dir).raw_crashes, "collision_id")
+    return storage.publish_snapshot(versions, f"{storage.warehouse(spark, data_dir)}/history/crashes")
 
-    The table is partitioned into key buckets and the merge rewrites only
-    the buckets the new rows touch.  Merging the same rows again changes
-    nothing, because a row replaces the stored one only when it is later;
-    a merge stopped half-way is repeated from its staged result.
-    """
+
+def upsert_crashes_incremental(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Build the current-state crash table from rows landed before ``cutoff``,
+    then merge the later rows into it as upserts keyed by collision_id."""
     raw = CrashData(spark, data_dir).raw_crashes
-    moment = F.lit(cutoff).cast("timestamp")
-    root = f"{storage.warehouse(spark, data_dir)}/upsert/crashes"
-    table = f"{root}/current"
-    storage.write_bucketed(latest_by_key(raw.where(F.col("landed_at") < moment), "collision_id"), table, "collision_id", buckets)
-    staging = storage.scratch(spark, "crash-merge")
-    storage.merge_into_bucketed(
-        raw.where(F.col("landed_at") >= moment), table, "collision_id", staging,
-        lambda current, incoming: merge_latest(current, incoming, "collision_id"), buckets,
-    )
-    return storage.read_bucketed(spark, table, raw.schema).select(*raw.columns)
+    root = f"{storage.warehouse(spark, data_dir)}/upsert"
+    refresh.load_then_merge({"crashes": raw}, root, cutoff)
+    return read_current(spark, f"{root}/crashes", raw.schema, "collision_id")
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01 00:00:00") -> DataFrame:
+    """Store the records landed before ``cutoff``, merge the later ones and return the updated yearly summary."""
+    data = CrashData(spark, data_dir)
+    raw = {name: data.raw_feed(spec) for name, spec in FEEDS.items()}
+    return refresh.refresh_incrementally(spark, raw, f"{storage.warehouse(spark, data_dir)}/daily", cutoff)
 
 
 def conflicting_crash_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,6 +381,24 @@ def crash_person_vehicle_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.crash_person_vehicle_wide(data.raw_persons, data.raw_vehicles, data.raw_crashes)
 
 
+def street_crash_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return context.street_crash_rates(data.raw_crashes, data.raw("street_volumes"))
+
+
+def crash_condition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return context.crash_condition_rates(data.raw_crashes, data.raw("road_conditions"))
+
+
+def secondary_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return context.secondary_crashes(CrashData(spark, data_dir).raw_crashes)
+
+
+def fill_missing_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return context.fill_missing_boroughs(CrashData(spark, data_dir).raw_crashes)
+
+
 # Data quality ----------------------------------------------------------------
 
 
@@ -489,7 +528,7 @@ def stream_latest_crash_state(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, data_dir, "latest_crash_state")
     raw = _raw_stream(spark, data_dir, "crash_reports")
     streams.latest_state_stream(raw, out, checkpoint)
-    return storage.read_bucketed(spark, f"{out}/table", raw.schema).select(*raw.columns)
+    return read_current(spark, out, raw.schema, "collision_id")
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

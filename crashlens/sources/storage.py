@@ -8,7 +8,7 @@ never mix.
 
 Two layouts:
 
-* **Snapshot tables** (summaries, dashboard results, current-state tables)
+* **Snapshot tables** (summaries, dashboard results)
   are written as a new ``version-<n>`` folder on every refresh.  A version
   is visible only once its ``_SUCCESS`` marker exists, which the output
   committer writes after every file is in place, so readers see the old or
@@ -27,11 +27,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 WAREHOUSE_SETTING = "spark.crashlens.warehouse"
 # Version of the stored layout; a new layout never reads tables of an old one.
-LAYOUT = "layout-1"
+LAYOUT = "layout-2"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -195,96 +194,3 @@ def read_year_table(spark: SparkSession, table_path: str, schema_ddl: str) -> Da
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], schema_ddl)
     return spark.read.schema(schema_ddl).parquet(table_path)
-
-
-# Bucketed current-state tables ---------------------------------------------------
-
-
-def bucket_of(key: str, buckets: int):
-    """Bucket number of a key: a stable hash, so a key always lives in one bucket."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def table_buckets(spark: SparkSession, table_path: str, buckets: int | None = None) -> int:
-    """Bucket count of a bucketed table.
-
-    An existing table keeps the count recorded when it was created, so every
-    key stays in its bucket.  A new table takes ``buckets`` or, by default,
-    the session's shuffle partition count, which a cluster sizes to its data.
-    """
-    recorded = read_marker(spark, f"{table_path}/_buckets")
-    if recorded:
-        return int(recorded.strip())
-    return int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def write_bucketed(df: DataFrame, table_path: str, key: str, buckets: int | None = None) -> None:
-    """Write a keyed table as Parquet partitioned by key bucket, replacing it."""
-    spark = df.sparkSession
-    buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.withColumn("bucket", bucket_of(key, buckets))
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")  # buckets of an earlier, larger count must go too
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
-    write_marker(spark, f"{table_path}/_buckets", str(buckets))
-
-
-def read_bucketed(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """A bucketed table without its bucket column; ``schema`` (without the bucket) lets an empty table be read."""
-    if schema is None:
-        return spark.read.parquet(table_path).drop("bucket")
-    full = StructType(list(schema.fields) + [StructField("bucket", IntegerType())])
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(full).parquet(table_path).drop("bucket")
-
-
-def merge_into_bucketed(
-    incoming: DataFrame, table_path: str, key: str, staging_path: str, merge, buckets: int | None = None
-) -> None:
-    """Upsert ``incoming`` into a bucketed table, rewriting only the buckets it touches.
-
-    1. The touched bucket numbers (at most ``buckets`` values) are listed.
-    2. Those buckets of the table are read (partition pruning), merged with
-       the incoming rows by ``merge(current, incoming)`` and written, complete,
-       to ``staging_path``.  Untouched buckets are never read or written.
-    3. The staged buckets replace the table's buckets by dynamic partition
-       overwrite.
-
-    A merge stopped during step 2 is redone from the unchanged table.  A merge
-    stopped during step 3 finds its staged result committed and only
-    repeats step 3, so no bucket is merged from a half-replaced table.
-    """
-    spark = incoming.sparkSession
-    buckets = table_buckets(spark, table_path, buckets)
-    tagged = incoming.withColumn("bucket", bucket_of(key, buckets))
-    if not path_exists(spark, f"{staging_path}/_SUCCESS"):
-        touched = sorted(r["bucket"] for r in tagged.select("bucket").distinct().collect())
-        if not touched:
-            return
-        if path_exists(spark, table_path):
-            current = spark.read.schema(tagged.schema).parquet(table_path).where(F.col("bucket").isin(touched))
-        else:
-            current = tagged.limit(0)
-        merged = merge(current.drop("bucket"), tagged.drop("bucket"))
-        (
-            merged.withColumn("bucket", bucket_of(key, buckets))
-            .repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("bucket")
-            .parquet(staging_path)
-        )
-    (
-        spark.read.parquet(staging_path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
-    if not path_exists(spark, f"{table_path}/_buckets"):
-        write_marker(spark, f"{table_path}/_buckets", str(buckets))

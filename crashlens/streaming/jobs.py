@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlens.functions.parse import parse_date, try_parse_int, utc_date, utc_wall_clock
-from crashlens.operators.versions import merge_latest
+from crashlens.operators.current import merge_current
 from crashlens.sources import storage
 from crashlens.sources.feeds import CRASHES, DEFAULT_YEARS, typed_feed
 
@@ -57,28 +57,14 @@ def ingest_crash_stream(stream: DataFrame, table_path: str, checkpoint: str, yea
     _run(typed.writeStream.format("parquet").option("path", table_path).partitionBy("year").outputMode("append"), checkpoint)
 
 
-def latest_state_stream(
-    stream: DataFrame, state_path: str, checkpoint: str, key: str = "collision_id", buckets: int | None = None
-) -> None:
-    """Upsert each micro-batch into a current-state table keyed by ``key``.
+def latest_state_stream(stream: DataFrame, table: str, checkpoint: str, key: str = "collision_id") -> None:
+    """Merge each micro-batch into a current-state table keyed by ``key``.
 
     A row replaces the stored row of its key only when its ``landed_at`` is
-    later, so out-of-order arrivals never overwrite newer rows and repeats
-    change nothing.  The table lives in ``state_path/table`` partitioned by
-    key bucket; batch ``N`` rewrites only the buckets it touches, staging
-    its merged buckets in ``state_path/merges/batch=N`` first, so a batch
-    replayed after a stop finishes the same merge instead of redoing it on
-    a half-replaced table.
+    later, so out-of-order arrivals never overwrite newer rows, and a batch that
+    is replayed after a stop changes nothing.
     """
-    table = f"{state_path}/table"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        storage.merge_into_bucketed(
-            batch, table, key, f"{state_path}/merges/batch={batch_id}",
-            lambda current, incoming: merge_latest(current, incoming, key), buckets,
-        )
-
-    _run(stream.writeStream.foreachBatch(upsert), checkpoint)
+    _run(stream.writeStream.foreachBatch(lambda batch, _: merge_current(batch, table, key)), checkpoint)
 
 
 def hourly_counts_stream(stream: DataFrame, table_path: str, checkpoint: str, years=DEFAULT_YEARS) -> None:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-RAW = ("crash_reports", "vehicle_reports", "person_reports", "load_requests")
+RAW = ("crash_reports", "vehicle_reports", "person_reports", "load_requests", "street_volumes", "road_conditions")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

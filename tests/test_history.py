@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from crashlens.operators.versions import as_of, conflicting_versions, earliest_by_key, latest_by_key, merge_latest
+import pytest
+
+from crashlens.operators.current import merge_current, read_current, replace_current
+from crashlens.operators.versions import as_of, conflicting_versions, earliest_by_key, latest_by_key, merge_latest, version_history
 from crashlens.plans import jobs
 from crashlens.sources import storage
 from tests.compare import assert_same_rows
@@ -84,16 +87,46 @@ def test_full_refresh_reports_what_each_job_writes(spark, small_dir):
     assert refreshed == {k: reported[k] for k in ("crashes_per_hour", "dataset_overview", "crash_profile", "top_intersections")}
 
 
-def test_bucketed_table_keeps_its_bucket_count(spark):
-    import tempfile
-
-    path = tempfile.mkdtemp(prefix="bucketed-") + "/state"
-    current = rows(spark, [(i, "A", "0", t(1)) for i in range(20)])
-    storage.write_bucketed(current, path, "id", buckets=8)
-    incoming = rows(spark, [(3, "B", "1", t(2)), (30, "C", "0", t(2))])
-    staging = tempfile.mkdtemp(prefix="staging-") + "/merge"
-    storage.merge_into_bucketed(incoming, path, "id", staging, lambda c, i: merge_latest(c, i, "id"), buckets=3)
-    assert storage.table_buckets(spark, path) == 8
-    got = storage.read_bucketed(spark, path).collect()
-    expected = [(i, "A", "0", t(1)) for i in range(20) if i != 3] + [(3, "B", "1", t(2)), (30, "C", "0", t(2))]
-    assert sorted(map(tuple, got)) == sorted(expected)
+def test_current_state_table_merges_compacts_and_ignores_unfinished_sets(spark, tmp_path):
+    table = f"{tmp_path}/state"
+    read = lambda: sorted(map(tuple, read_current(spark, table, rows(spark, []).schema, "id").collect()))
+    assert read() == []
+    replace_current(rows(spark, [(i, "A", "0", t(1)) for i in range(5)]), table, "id")
+    arrived = rows(spark, [(3, "B", "1", t(2)), (9, "C", "0", t(2)), (9, None, "0", t(1))])
+    expected = [(i, "A", "0", t(1)) for i in range(5) if i != 3] + [(3, "B", "1", t(2)), (9, "C", "0", t(2))]
+    for _ in range(4):
+        merge_current(arrived, table, "id", changes_kept=2)
+        assert read() == sorted(expected)
+    assert any(name.endswith("-full") for name in storage.list_dirs(spark, table)[1:])
+    # A merge that stopped before its set was complete leaves no trace.
+    rows(spark, [(1, "Z", "7", t(9))]).write.parquet(f"{table}/set-000000099-changes")
+    (tmp_path / "state/set-000000099-changes/_SUCCESS").unlink()
+    assert read() == sorted(expected)
+    merge_current(rows(spark, [(2, "D", "0", t(8))]), table, "id")
+    assert (2, "D", "0", t(8)) in read()
+
+
+def test_second_run_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
+    from crashlens.plans import refresh
+
+    raw = {"crashes": rows(spark, [(1, "A", "0", t(1)), (1, "B", "0", t(5)), (2, "A", "0", t(6))]).withColumnRenamed("id", "collision_id")}
+    first_runs = []
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "merge_current", stop)
+        with pytest.raises(InterruptedError):
+            refresh.load_then_merge(raw, str(tmp_path), "2020-01-03 00:00:00", lambda: first_runs.append(1))
+    refresh.load_then_merge(raw, str(tmp_path), "2020-01-03 00:00:00", lambda: first_runs.append(1))
+    assert first_runs == [1]
+    got = read_current(spark, f"{tmp_path}/crashes", raw["crashes"].schema, "collision_id").collect()
+    assert sorted(map(tuple, got)) == [(1, "B", "0", t(5)), (2, "A", "0", t(6))]
+
+
+def test_history_starts_a_version_when_a_value_returns(spark):
+    df = rows(spark, [(1, "A", None, t(1)), (1, "A", None, t(2)), (1, None, None, t(3)), (1, None, None, t(3)), (1, "A", None, t(4)), (2, "B", "1", t(9))])
+    assert sorted(map(tuple, version_history(df, "id").collect())) == [
+        (1, 1, t(1), t(3), "A", None), (1, 2, t(3), t(4), None, None), (1, 3, t(4), None, "A", None), (2, 1, t(9), None, "B", "1"),
+    ]

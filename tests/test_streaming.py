@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators.current import read_current
 from crashlens.operators.versions import earliest_by_key, latest_by_key
 from crashlens.sources.feeds import CRASHES, typed_feed
 from crashlens.streaming import jobs as streams
@@ -78,9 +79,7 @@ def test_latest_state_stream_equals_latest_version(spark, small_dir, arrivals):
     table, checkpoint = outputs()
     run_in_two_sessions(spark, arrivals["crash_reports"], lambda s: streams.latest_state_stream(s, table, checkpoint))
     raw = spark.read.parquet(f"{small_dir}/crash_reports.parquet")
-    from crashlens.sources import storage
-
-    got = storage.read_bucketed(spark, f"{table}/table").select(*raw.columns).collect()
+    got = read_current(spark, table, raw.schema, "collision_id").collect()
     assert_same_rows(got, latest_by_key(raw, "collision_id").collect())
 
 
