@@ -41,34 +41,62 @@ def read_pieces(model: str) -> list[str]:
     return [m.id_to_piece(i) for i in range(m.get_piece_size()) if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i))]
 
 
+class PieceTree:
+    """Pieces, numbered from 1, as a tree of their characters."""
+
+    def __init__(self, pieces: list[str]):
+        nodes = {"": 0}
+        for piece in pieces:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes))
+        # The root gets a key that no step has.
+        keys = np.array([nodes[x[:-1]] << 21 | ord(x[-1]) if x else -1 for x in nodes], np.int64)
+        self.nodes = np.argsort(keys)
+        self.keys = keys[self.nodes]
+        self.piece = np.zeros(len(nodes), np.int64)
+        self.piece[[nodes[piece] for piece in pieces]] = np.arange(1, len(pieces) + 1)
+
+    def follow(self, node: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """The node that each letter leads to, or 0."""
+        key = node << 21 | letter
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.nodes[at], 0)
+
+
 class Lattice:
-    """All pieces in some words: word, start, end and piece, by end and then length."""
-
-    def __init__(self, found: list[str], table: dict[str, int]):
-        edges: list[int] = []
-        for number, word in enumerate(found):
-            for start in range(len(word)):
-                for end in range(start + 1, len(word) + 1):
-                    piece = table.get(word[start:end])
-                    if piece is None:
-                        if end == start + 1:
-                            edges += (number, start, end, 0)
-                        break
-                    if piece >= 0:
-                        edges += (number, start, end, piece)
-                    elif end == start + 1:
-                        edges += (number, start, end, 0)
-        self.lengths = np.array([len(w) for w in found], np.int64)
-        edges = np.array(edges, np.int64).reshape(-1, 4)
-        step = edges[:, 2] * (_LONGEST_WORD + 3) + edges[:, 2] - edges[:, 1]
+    """All pieces in some words: word, start, end and piece, by end and then length.
+
+    A character that is no piece gets number 0.
+    """
+
+    def __init__(self, found: list[str], tree: PieceTree):
+        self.lengths = np.fromiter(map(len, found), np.int64, len(found))
+        letters = np.frombuffer("".join(found).encode("utf-32-le"), np.uint32).astype(np.int64)
+        word = np.repeat(np.arange(len(found)), self.lengths)
+        place = np.arange(len(letters)) - (np.cumsum(self.lengths) - self.lengths)[word]
+        start = np.arange(len(letters))
+        node = np.zeros(len(letters), np.int64)
+        edges = []
+        for length in range(1, _LONGEST_WORD + 2):
+            node = tree.follow(node, letters[start + length - 1])
+            piece = tree.piece[node]
+            is_piece = piece > 0 if length > 1 else slice(None)
+            at = start[is_piece]
+            edges.append((word[at], place[at], place[at] + length, piece[is_piece]))
+            longer = (node > 0) & (place[start] + length < self.lengths[word[start]])
+            start, node = start[longer], node[longer]
+            if not len(start):
+                break
+        self.word, self.start, self.end, self.piece = (np.concatenate(part) for part in zip(*edges, strict=True))
+        step = (self.end * (_LONGEST_WORD + 3) + self.end - self.start).astype(np.uint16)
         order = np.argsort(step, kind="stable")
-        self.word, self.start, self.end, self.piece = edges[order].T
+        self.word, self.start, self.end, self.piece = (part[order] for part in (self.word, self.start, self.end, self.piece))
         # Edges of one step have different words, so that a step is one plain addition.
         self.steps = np.r_[0, np.flatnonzero(np.diff(step[order])) + 1, len(order)] if len(order) else np.zeros(1, np.int64)
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
         """Probability of each word's first characters, by (word, length, language)."""
-        reached = np.zeros((len(self.lengths), _LONGEST_WORD + 2, chance.shape[1]))
+        reached = np.zeros((self.lengths.max(initial=0) + 1, len(self.lengths), chance.shape[1])).transpose(1, 0, 2)
         reached[:, 0] = 1
         for a, b in zip(self.steps, self.steps[1:]):
             w = self.word[a:b]
@@ -97,10 +125,10 @@ def _spelled(word: str) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Languages, the piece table (with -1 for mere beginnings of pieces) and probabilities by piece and language."""
+    """Languages, pieces, and probabilities by piece and language."""
 
     languages: list[str]
-    table: dict[str, int]
+    tree: PieceTree
     chance: np.ndarray
     known: dict[bytes, np.ndarray] = field(default_factory=dict)
 
@@ -115,7 +143,7 @@ class LanguageModel:
         for at in range(0, len(new), 20_000):
             part = new[at : at + 20_000]
             pieces = [_spelled(w.decode()) for w in part]
-            lattice = Lattice([p for ps in pieces for p in ps], self.table)
+            lattice = Lattice([p for ps in pieces for p in ps], self.tree)
             reached = lattice.forward(self.chance)[np.arange(len(lattice.lengths)), lattice.lengths]
             first = np.cumsum([0, *(len(p) for p in pieces[:-1])])
             self.known.update(zip(part, np.add.reduceat(np.log(np.maximum(reached, 1e-300)), first), strict=True))
@@ -125,19 +153,19 @@ class LanguageModel:
 def learn(texts: list[str], languages: list[str], pieces: list[str]) -> LanguageModel:
     """Learn piece probabilities from texts and their languages."""
     names = sorted(set(languages))
-    table = {p[:n]: -1 for p in pieces for n in range(1, len(p))} | {p: i for i, p in enumerate(pieces, 1)}
+    tree = PieceTree(pieces)
     coded = pa.array([w for t in texts for w in t.encode().split()], pa.binary()).dictionary_encode()
     language = np.repeat([names.index(x) for x in languages], [len(t.encode().split()) for t in texts])
     uses = np.zeros((len(coded.dictionary), len(names)))
     np.add.at(uses, (np.array(coded.indices, np.int64), language.astype(np.int64)), 1)
     spelled = [_spelled(w.decode()) for w in coded.dictionary.to_pylist()]
-    lattice = Lattice([p for ps in spelled for p in ps], table)
+    lattice = Lattice([p for ps in spelled for p in ps], tree)
     counts = np.repeat(uses, [len(p) for p in spelled], axis=0)
     chance = np.full((len(pieces) + 1, len(names)), 1 / (len(pieces) + 1))
     for _ in range(_ROUNDS):
         seen = lattice.expected(chance, counts) + 0.01
         chance = seen / seen.sum(axis=0)
-    return LanguageModel(names, table, chance)
+    return LanguageModel(names, tree, chance)
 
 
 def learn_languages(docs: DataFrame, pieces: list[str], doc_id: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel | None:

@@ -212,7 +212,7 @@ def test_language_and_quality_on_held_out_documents(spark, medium_dir):
 
 
 def test_segmentations_are_summed():
-    lattice = language.Lattice(["aab"], {"a": 1, "b": 2, "aa": 3, "aab": 4})
+    lattice = language.Lattice(["aab"], language.PieceTree(["a", "b", "aa", "aab"]))
     chance = np.array([[0.1], [0.2], [0.3], [0.05], [0.01]])
     assert lattice.forward(chance)[0, 3, 0] == pytest.approx(0.2 * 0.2 * 0.3 + 0.05 * 0.3 + 0.01)
 
