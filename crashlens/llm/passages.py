@@ -64,6 +64,15 @@ def _eights(data: np.ndarray, n: int) -> np.ndarray:
     return np.ndarray((n,), "<u8", padded, 0, (1,)).copy()
 
 
+def _mark_bits(total: int) -> tuple[int, int]:
+    """Bits of a mark for so many text bytes, and how many lower ones tell the marks of a part apart."""
+    parts = max(_LEAST_PARTS, 1 << (total // _PART_BYTES).bit_length())
+    # So many marks exist that few texts share one by chance.
+    bits = max(32, total.bit_length() + 6)
+    # Chunks exchange the lower bits as 32-bit numbers; what is over makes more parts.
+    return bits, min(32, bits - parts.bit_length() + 1)
+
+
 def _marks(data: np.ndarray, bits: int) -> np.ndarray:
     """The mark of the string at each position, whether or not it is inside one text."""
     n, shifts = len(data), PASSAGE_BYTES - _HASHED
@@ -194,11 +203,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     buckets = min(_MOST_BUCKETS, 8 + total // _BUCKET_BYTES)
     # Texts are shuffled here only: both later steps over chunks find them in their buckets.
     chunks = stored_by(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunk", buckets, "passages_chunks")
-    parts = max(_LEAST_PARTS, 1 << (total // _PART_BYTES).bit_length())
-    # So many marks exist that few texts share one by chance; inside a part, 32 bits tell them apart.
-    bits = max(32, int(total).bit_length() + 6)
-    shift = np.uint64(bits - parts.bit_length() + 1)
-    low = np.uint64((1 << int(shift)) - 1)
+    bits, lower = _mark_bits(total)
+    shift, low = np.uint64(lower), np.uint64((1 << lower) - 1)
 
     def marks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

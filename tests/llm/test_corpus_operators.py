@@ -149,7 +149,11 @@ def test_packing_round_trip(docs, rows):
         assert at <= packing.CAPACITY
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("least_bytes", [0, 1 << 34, 1 << 42])
+def test_repeated_passages(docs, rows, monkeypatch, least_bytes):
+    # Marks are laid out as for a corpus of at least so many bytes.
+    layout = passages._mark_bits
+    monkeypatch.setattr(passages, "_mark_bits", lambda total: layout(max(total, least_bytes)))
     first: dict[bytes, int] = {}
     for i, t, *_ in rows:
         b = (t or "").encode()
