@@ -1,17 +1,44 @@
 """Licence scans by sentence rules, in built-in expressions only.
 
-A text is cut into sentences, and each one, in lower case and without
-punctuation, is looked up among the sentences of known licences.  What is left
-of the text is a sequence of sentence identifiers.  Licence rules are sequences
-too, tried in order: a rule that matches takes its sentences, so a full licence
-text is not also reported under a shorter rule.
+Texts are compared in lower case and without punctuation.  A known sentence must
+start and end where a line or a sentence of the text does; in between, lines may
+be wrapped anywhere, also in the comments of source files.  What is left of the
+text is a sequence of sentence identifiers.  Licence rules are sequences too,
+tried in order: a rule that matches takes its sentences, so a full licence text
+is not also reported under a shorter rule.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: GNU licences by the start of their sentences' identifiers: SPDX name, name in notices and version.
+_GNU = {
+    "gpl3": ("GPL-3.0", "General", "3"),
+    "gpl2": ("GPL-2.0", "General", "2"),
+    "lgpl3": ("LGPL-3.0", "Lesser General", "3"),
+    "lgpl21": ("LGPL-2.1", "Lesser General", "2.1"),
+    "lgpl2": ("LGPL-2.0", "Library General", "2"),
+    "agpl3": ("AGPL-3.0", "Affero General", "3"),
+}
+
+#: The sentences of each GNU licence.  The program's name comes before "free software:", so the first three start after it.
+_GNU_SENTENCES = {
+    "later": (
+        "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, "
+        "either version {} of the License, or (at your option) any later version"
+    ),
+    "only": "you can redistribute it and/or modify it under the terms of the GNU {} Public License version {} as published by the Free Software Foundation",
+    "version": (
+        "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, "
+        "version {} of the License"
+    ),
+    "under": "Licensed under the GNU {} Public License, version {}",
+}
+
 #: Sentences of public licences and licence notices, by identifier.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
@@ -33,6 +60,10 @@ SENTENCES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
         "provided that the above copyright notice and this permission notice appear in all copies"
     ),
+    "isc-and": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies"
+    ),
     "bsd-grant": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
     ),
@@ -41,12 +72,8 @@ SENTENCES = {
         "from this software without specific prior written permission"
     ),
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl3-under": "Licensed under the GNU General Public License, version 3",
-    "gpl2-under": "Licensed under the GNU General Public License, version 2",
-    "gpl-free": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
-    ),
+    **{f"{key}-{kind}": text.format(name, version) for key, (_, name, version) in _GNU.items() for kind, text in _GNU_SENTENCES.items()},
+    "lgpl3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
     "mpl-form": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
@@ -54,7 +81,16 @@ SENTENCES = {
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
     "cc-by-long": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nc-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-title": "Creative Commons Attribution 4.0 International Public License",
+    "cc-by-sa-title": "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    "cc-by-nc-title": "Creative Commons Attribution-NonCommercial 4.0 International Public License",
     "cc0": "To the extent possible under law, the author has dedicated all copyright to this work to the public domain",
+    "cc0-long": (
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software "
+        "to the public domain worldwide"
+    ),
+    "cc0-title": "CC0 1.0 Universal",
 }
 
 #: Licences and the sentences that show them, in the order in which they are tried.
@@ -69,28 +105,52 @@ RULES = (
     ("MIT", ("mit-under",)),
     ("MIT", ("mit-name",)),
     ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-and",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-name")),
     ("BSD-2-Clause", ("bsd-grant",)),
-    ("GPL-3.0-or-later", ("gpl-free",)),
+    *((f"{spdx}-or-later", (f"{key}-later",)) for key, (spdx, *_) in _GNU.items()),
     ("GPL-3.0-only", ("gpl3-notice",)),
-    ("GPL-3.0-only", ("gpl3-under",)),
-    ("GPL-2.0-only", ("gpl2-under",)),
+    *((f"{spdx}-only", (f"{key}-{kind}",)) for key, (spdx, *_) in _GNU.items() for kind in ("only", "version", "under")),
+    ("LGPL-3.0-only", ("lgpl3-title",)),
     ("MPL-2.0", ("mpl-form",)),
     ("Unlicense", ("unlicense",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
+    ("CC-BY-NC-4.0", ("cc-by-nc-long",)),
+    ("CC-BY-NC-4.0", ("cc-by-nc-title",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-long",)),
+    ("CC-BY-SA-4.0", ("cc-by-sa-title",)),
     ("CC-BY-4.0", ("cc-by",)),
     ("CC-BY-4.0", ("cc-by-long",)),
+    ("CC-BY-4.0", ("cc-by-title",)),
     ("CC0-1.0", ("cc0",)),
+    ("CC0-1.0", ("cc0-long",)),
+    ("CC0-1.0", ("cc0-title",)),
 )
 
-#: A line break ends a sentence, and so do these marks before white space.
-_SENTENCE_END = r"[.?;:]\s+|[\r\n]+"
+#: A known sentence may start or end at a line break, and at these marks before white space.
+_BREAK = r"[.?;:]\s+|[\r\n]+"
+
+#: Where licences name the holder, and the name that the known sentence has.
+_HOLDER = ("neither the name of ", "the copyright holder", " nor the names")
+
+
+def _plain(sentence: str) -> str:
+    return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+
+
+def _known_sentences() -> str:
+    """A pattern for every known sentence between two breaks, the longest first."""
+    before, name, after = _HOLDER
+    plain = sorted(map(_plain, SENTENCES.values()), key=len, reverse=True)
+    named = (x.replace(before + name + after, before + r"\S+(?: \S+){0,11}?" + after) for x in plain)
+    return rf"\n(?:{'|'.join(named)})(?=\n)".replace(" ", r"[ \n]")
 
 
-def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _with_breaks(text: Column) -> Column:
+    """The words of a text in lower case, each after a blank, or after a line feed where there is a break."""
+    lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), _BREAK, "\n")
+    return F.regexp_replace(F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
 
 
 def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -101,9 +161,11 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     rules, each once).  Both are empty arrays for a null or empty text.
     Columns of these names are replaced.  Each row is scanned on its own.
     """
-    known = F.create_map(*[x for name, sentence in SENTENCES.items() for x in (_normalised(F.lit(sentence)), F.lit(name))])
-    sentences = F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), _SENTENCE_END)
-    names = F.filter(F.transform(sentences, lambda s: F.try_element_at(known, _normalised(s))), lambda name: name.isNotNull())
+    known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (_plain(sentence), name)])
+    matches = F.regexp_extract_all(_with_breaks(F.coalesce(F.col(text).cast("string"), F.lit(""))), F.lit(_known_sentences()), F.lit(0))
+    before, name, after = _HOLDER
+    plain = lambda match: F.regexp_replace(F.trim(F.translate(match, "\n", " ")), f"^{before}.*?{after}", before + name + after)
+    names = F.transform(matches, lambda match: F.try_element_at(known, plain(match)))
 
     rules = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(f" {'  '.join(needed)} ").alias("needed")) for licence, needed in RULES])
     sequence = F.concat(F.lit(" "), F.array_join("licence_sentences", "  "), F.lit(" "))

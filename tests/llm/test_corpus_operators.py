@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -202,6 +203,100 @@ def test_licences(spark):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+GNU_NOTICE = """    This {0} is free software{3} you can redistribute it and/or modify
+    it under the terms of the GNU {1} Public License as published by
+    the Free Software Foundation{4} either version {2} of the License, or
+    (at your option) any later version.
+
+    This {0} is distributed in the hope that it will be useful,
+"""
+BSD = """Copyright (c) 2020, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+#: Licence texts and notices with their published line breaks.
+PUBLISHED = [
+    ("MIT", """MIT License
+
+Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""),
+    ("ISC", """Copyright (c) 2020 The Authors
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""),
+    ("BSD-3-Clause", BSD + """
+    * Neither the name of Example Works Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""),
+    ("Apache-2.0", """# Copyright 2020 The Authors
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""),
+    ("GPL-3.0-or-later", GNU_NOTICE.format("program", "General", "3", ":", ",")),
+    ("GPL-2.0-or-later", GNU_NOTICE.format("program", "General", "2", ";", ";")),
+    ("LGPL-3.0-or-later", GNU_NOTICE.format("library", "Lesser General", "3", ":", ",")),
+    ("LGPL-2.1-or-later", GNU_NOTICE.format("library", "Lesser General", "2.1", ";", ";")),
+    ("LGPL-2.0-or-later", GNU_NOTICE.format("library", "Library General", "2", ";", ";")),
+    ("AGPL-3.0-or-later", GNU_NOTICE.format("program", "Affero General", "3", ":", ",")),
+    ("GPL-2.0-only", """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License version 2 as
+ * published by the Free Software Foundation.
+"""),
+    ("LGPL-3.0-only", "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+    ("MPL-2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy"),
+    ("CC0-1.0", """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain
+worldwide. This software is distributed without any warranty.
+"""),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."),
+]
+
+
+def test_published_licence_texts(spark):
+    texts = [t for _, t in PUBLISHED] + [t.replace("\n", "\r\n") for _, t in PUBLISHED]
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).orderBy("id").collect()
+    assert [r.licences for r in found] == [[name] for name, _ in PUBLISHED] * 2
+
+
+def test_each_licence_rule_on_wrapped_sentences(spark):
+    texts = ["\n\n".join(textwrap.fill(licences.SENTENCES[x] + ".", 40) for x in needed) for _, needed in licences.RULES]
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).orderBy("id").collect()
+    assert [(r.licences, tuple(r.licence_sentences)) for r in found] == [([name], needed) for name, needed in licences.RULES]
+    inside = licences.scan_licences(spark.createDataFrame([("It is not released under the MIT License.",)], "text string"))
+    assert inside.first().licences == []
+
+
 def test_language_and_quality_on_held_out_documents(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
