@@ -121,7 +121,8 @@ def unpacked(df: DataFrame, *added: str | Column) -> DataFrame:
 
 
 def ranked(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], parts: int, groups: DataFrame | None = None, name: str = "rank"
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], parts: int, groups: DataFrame | None = None, name: str = "rank",
+    part: Column | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 0, in an order that depends on the ``order`` columns alone.
 
@@ -129,9 +130,10 @@ def ranked(
     are numbered within their part, and the sizes of earlier parts are added,
     so with enough parts no task holds a large group.  Columns of ``groups``,
     which has a row for each group, are added too.  Keys must not be null.
+    ``part`` replaces the hash; if it rises with the order, ``parts`` doesn't change the numbers.
     ``df`` is evaluated twice and shuffled once.
     """
-    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int"))
+    dealt = df.withColumn("_part", (F.pmod(F.xxhash64(*order), F.lit(parts)) if part is None else part).cast("int"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = dealt.groupBy(*keys, "_part").agg(F.count("*").alias("_n"))
     sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

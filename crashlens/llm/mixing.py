@@ -153,7 +153,10 @@ def mix(
     )
     groups = stored(rounded.join(sources.drop("source", "n_docs"), "source_key"), "mix-copies")
     largest = groups.agg(F.sum("n")).first()[0] or 0
-    shared = ranked(rows, ["source_key", "size"], ["_id"], rank_parts(largest), groups)
+    parts = rank_parts(largest)
+    # Parts are equal ranges of the hash, so their number doesn't change which documents are taken.
+    part = F.shiftright((F.shiftright("_hash", 33) + (1 << 30)) * parts, 31)
+    shared = ranked(rows.withColumn("_hash", F.xxhash64("_id")), ["source_key", "size"], ["_hash", "_id"], parts, groups, part=part)
     more = F.when(F.col("rank") < F.col("copies") % F.col("n"), 1).otherwise(0)
     copies = (F.floor(F.col("copies") / F.col("n")) + more).cast("int")
     return shared.select("doc", F.col("source_size"), F.col("target"), copies.alias("copies"))

@@ -129,6 +129,16 @@ def test_mixing_meets_targets(docs, rows):
     assert all(t <= 2 * s + 1e-6 and abs(t - k) <= largest for s, t, k in total.values())
 
 
+def test_mixing_leaves_out_documents_of_all_ids(spark, monkeypatch):
+    docs = spark.range(300).selectExpr("id doc_id", "'a' source", "10L size")
+    taken = []
+    for parts in (1, 4):
+        monkeypatch.setattr(mixing, "rank_parts", lambda rows, parts=parts: parts)
+        taken.append({r.doc_id for r in mixing.mix(docs, "size", share=0.5).where("copies = 1").select("doc.doc_id").collect()})
+    assert taken[0] == taken[1] and len(taken[0]) == 150
+    assert 50 < len([i for i in taken[0] if i >= 150]) < 100
+
+
 def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
