@@ -1,9 +1,9 @@
 """Finding personal data: e-mail and IP addresses, card and phone numbers.
 
 Patterns find the plain forms.  A character-level bidirectional LSTM with CRF
-transitions, trained in numpy on spans that the patterns label in a sample of
-the documents, adds forms that the patterns miss, such as phone numbers without
-a plus sign.  It reads overlapping windows; where windows disagree, the one in
+transitions adds forms that the patterns miss, such as phone numbers without a
+plus sign.  It is trained in numpy on spans that the patterns label in a sample
+of the documents, and on the same spans rewritten in such forms.  It reads overlapping windows; where windows disagree, the one in
 which a character is farther from the edge decides.  What it finds must still
 look like its kind: a card number has a valid check digit, for example.
 
@@ -13,7 +13,9 @@ read: they hold nothing to find.
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -223,8 +225,64 @@ def _looks_right(kind: int, text: str) -> bool:
 
 
 _FORMS = (
-    (re.compile(r"[^\s@]+@[^\s@.]+(\.[^\s@.]+)+"), bool), (_IP, _address), (_CARD, _luhn), (re.compile(r"[+(]?[0-9][\x20()./0-9-]+[0-9]"), _callable),
+    (re.compile(r"[^\s@]+@[^\s@.]+(\.[^\s@.]+)+"), bool),
+    (re.compile(r"(?<![0-9])[0-9]++([\x20(\[]?\.[\x20)\]]?[0-9]++){3}"), lambda text: _address(re.sub("[^0-9.]", "", text))),
+    (re.compile(r"[0-9]([\x20./-]{0,2}[0-9])++"), _luhn),
+    (re.compile(r"[+(]?[0-9][\x20()./0-9-]+[0-9]"), _callable),
 )
+_DATE = re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
+#: The tag of characters that may be personal data in a form that no pattern knows.
+_UNSURE = 255
+
+
+def _unsure(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    """Where numbers outside the given spans have a freer form of some kind, so that no label is right for certain."""
+    found = [m for form, valid in _FORMS[1:] for m in form.finditer(text) if valid(m[0]) and not _DATE.match(m[0])]
+    return [m.span() for m in found if all(m.end() <= a or b <= m.start() for _, a, b in spans)]
+
+
+def _other_form(kind: int, text: str, rng: random.Random) -> str:
+    """What a pattern found, written in a form that the pattern misses; e-mail addresses stay."""
+    if kind == 1:
+        return text.replace(".", rng.choice(["[.]", "(.)", " . "]))
+    if kind == 2:
+        digits = "".join(_DIGITS.findall(text))
+        return rng.choice([".", "/", "  "]).join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    if kind == 3:
+        rest = text.partition(" ")[2]
+        bare = rest if _callable(rest) and rng.random() < 0.5 else text[1:]
+        return rng.choice([bare, bare, *(s.join(re.findall("[0-9]+", bare)) for s in " -./")])
+    return text
+
+
+def _rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The text with its spans in other forms, and where they are now."""
+    rng = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
+    done, found, at = "", [], 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        if start >= at:
+            done += text[at:start]
+            other = _other_form(kind, text[start:end], rng)
+            found.append((kind, len(done), len(done) + len(other)))
+            done, at = done + other, end
+    return done + text[at:], found
+
+
+def _examples(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Training windows of a text and of its rewritten spans: character classes and tags."""
+    spans, found = pattern_spans(text), []
+    for shown, own, least in ((text, spans, 0), (*_rewritten(text, spans), 1))[: 1 + bool(spans)]:
+        codes, tags = _codes(shown), _labels(len(shown), own)
+        for start, end in _unsure(shown, own):
+            tags[start:end] = _UNSURE
+        begin = _window_starts(codes)[:TRAINING_WINDOWS]
+        rows = _windows(tags, begin)
+        rows[rows == 32] = 0  # blanks that fill the last window
+        keep = (rows.max(axis=1) < _UNSURE) & (rows.max(axis=1) >= least)
+        found.append((_windows(codes, begin)[keep], rows[keep]))
+    codes, tags = zip(*found, strict=True)
+    return np.concatenate(codes), np.concatenate(tags)
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
@@ -263,22 +321,16 @@ def _may_hold(texts: pa.Array) -> np.ndarray:
 
 
 def train_tagger(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Tagger:
-    """Train on windows of at most twice TRAINING_DOCUMENTS documents, labelled by the patterns."""
+    """Train on windows of at most twice TRAINING_DOCUMENTS documents, labelled by the patterns, and on their spans in other forms."""
 
     def examples(texts: pa.Array) -> tuple:
-        codes, tags = [], []
-        for t in texts.to_pylist():
-            own = _codes(t)
-            begin = _window_starts(own)[:TRAINING_WINDOWS]
-            codes.append(_windows(own, begin).astype(np.uint8).tobytes())
-            tags.append(_windows(np.where((x := _labels(len(t), pattern_spans(t))) > 0, x, 0), begin).astype(np.uint8).tobytes())
-        return codes, tags
+        found = [_examples(t) for t in texts.to_pylist()]
+        return tuple([own[i].astype(np.uint8).tobytes() for own in found] for i in range(2))
 
     chosen = sampled(docs.where(F.col(text).rlike("[0-9@]")).select(doc_id, text), doc_id, TRAINING_DOCUMENTS)
     windows = by_document(chosen, text, examples, "codes binary, tags binary").select("codes", "tags")
     found = windows.limit(2 * TRAINING_DOCUMENTS).toPandas()
     codes, tags = (np.frombuffer(b"".join(map(bytes, found[c])), np.uint8).reshape(-1, WINDOW).astype(np.int64) for c in ("codes", "tags"))
-    tags = np.where(tags == 32, 0, tags)  # blanks that fill the last window
     pick = np.random.default_rng(0).permutation(len(codes))[:TRAINING_WINDOWS]
     tagger = Tagger()
     if len(pick):

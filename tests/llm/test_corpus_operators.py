@@ -205,6 +205,18 @@ def test_tagger_finds_most_of_what_it_learned(spark, medium_dir):
     assert all(set(filter(None, r.base_spans.split(","))) <= set(r.spans.split(",")) for r in found)
 
 
+def test_tagger_finds_held_out_phone_numbers_without_plus_sign(spark, medium_dir):
+    # The phone numbers are made up for the test.
+    rng, texts = random.Random(1), []
+    for r in spark.read.parquet(f"{medium_dir}/documents.parquet").where("length(text) between 100 and 2000").orderBy("doc_id").limit(400).collect():
+        at = r.text.index(" ", 20) + 1 if " " in r.text[20:] else 0
+        texts.append((r.text[:at], f"1 ({rng.randint(200, 999)}) 555-{rng.randint(0, 9999):04}", " " + r.text[at:]))
+    known = [(i, f"{a}+{phone}{b}") for i, (a, phone, b) in enumerate(texts[100:])]
+    tagger = private.train_tagger(spark.createDataFrame(known, "doc_id long, text string"))
+    found = private.tagged_spans(["".join(t) for t in texts[:100]], tagger)
+    assert sum((3, len(a), len(a + phone)) in own for (a, phone, _), own in zip(texts, found)) >= 60
+
+
 def test_licences(spark):
     known = licences.SENTENCES
     texts = [None, "", f"{known['apache-file']}; {known['apache-use']}. {known['apache-copy']}\nx", f"Hi\nRELEASED under the mit license.\n{known['cc-by-nc']}.", "no licence"]
