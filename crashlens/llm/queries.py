@@ -11,17 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.alignment import align_tokens, count_links
 from crashlens.llm.classifier import score_quality, train_classifier
-from crashlens.llm.common import documents
+from crashlens.llm.common import documents, stored
 from crashlens.llm.exact import exact_duplicates
 from crashlens.llm.language import held_out, identify_language, learn_languages, read_pieces
 from crashlens.llm.licences import scan_licences
 from crashlens.llm.mixing import mix, word_count
 from crashlens.llm.packing import pack_documents
 from crashlens.llm.passages import remove_repeated_passages
+from crashlens.llm.phrases import collocations
 from crashlens.llm.private import personal_data, train_tagger
 from crashlens.llm.quality import quality_rules
 from crashlens.llm.simhash import near_duplicates
+from crashlens.llm.wrappers import extract_articles
 
 
 def word_tokenizer() -> str:
@@ -90,3 +93,22 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder, "doc_id", "text")
     scored = score_quality(docs, train_classifier(docs, spark.read.parquet(f"{folder}/labels.parquet")))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how a byte tokenizer's and a piece tokenizer's tokens overlap, and how common those links are."""
+    files = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(documents(spark, folder, "doc_id", "text"), os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    kept = stored(aligned.select("doc.doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"), "aligned")
+    return count_links(kept).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_articles(spark.read.parquet(f"{folder}/pages.parquet")).select("page_id", "url", "text", "n_chars")
+
+
+def corpus_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together most beyond chance."""
+    return collocations(documents(spark, folder, "lang", "text"))
