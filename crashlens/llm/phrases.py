@@ -29,7 +29,7 @@ from crashlens.llm.common import stored, text_bytes
 #: Bits of the table of frequent words or pairs; the driver handles at most one row for each 64.
 TABLE_BITS = 26
 #: Text bytes that are indexed together.
-INDEX_BYTES = 12_000_000
+INDEX_BYTES = 4_000_000
 
 _BLANK = np.isin(np.arange(256), list(b" \t"))
 _STOP = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
