@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.sources.feeds import CRASHES, DEFAULT_YEARS, FEEDS, PERSONS, VEHICLES, FeedSpec, typed_feed
+from crashlens.sources.split_csv import BLOCK_BYTES, read_split_csv
 
 RAW_TABLES = ("crash_reports", "vehicle_reports", "person_reports")
 
@@ -28,25 +29,17 @@ def snake_case(header: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
 
 
-def read_feed_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Read a published CSV feed as text columns named in snake case.
 
     Columns are matched by header name, never by position, so extra or
     reordered columns are harmless.  Doubled quotes inside quoted fields
-    are unescaped and blanks around values are kept, since padded text is
-    data.  ``multiline`` allows line breaks inside quoted fields;
-    it makes each file one split, so turn it off for large feeds known to
-    have none.  Id columns are cast to BIGINT as in the Parquet feeds.
+    are unescaped, quoted fields may hold line breaks, and blanks around values
+    are kept, since padded text is data.  Several tasks share a file of more than
+    ``block_bytes``.  Id columns are cast to BIGINT as in the Parquet feeds.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df = read_split_csv(spark, path, options, block_bytes)
     renamed = df.toDF(*[snake_case(c) for c in df.columns])
     ids = [c for c in ("collision_id", "unique_id", "vehicle_id") if c in renamed.columns]
     return renamed.withColumns({c: F.col(c).cast("bigint") for c in ids})
