@@ -83,7 +83,7 @@ def year_scan(spark: SparkSession, data_dir: str, years=(2016, 2017)) -> DataFra
     """One stored typed table read for a few years; the year filter prunes partitions."""
     data = CrashData(spark, data_dir)
     path = f"{storage.warehouse(spark, data_dir)}/blocks/year_scan"
-    ingest.load_missing_years(data.raw_crashes, CRASHES, path, years)
+    ingest.load_changed_years(data.raw_crashes, CRASHES, path, years)
     return ingest.read_typed(spark, path, CRASHES, years)
 
 
@@ -96,7 +96,7 @@ def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed crash rows of each year, read from that year's partition and concatenated, repeats kept."""
     path = f"{storage.warehouse(spark, data_dir)}/blocks/year_scan"
-    ingest.load_missing_years(CrashData(spark, data_dir).raw_crashes, CRASHES, path, DEFAULT_YEARS)
+    ingest.load_changed_years(CrashData(spark, data_dir).raw_crashes, CRASHES, path, DEFAULT_YEARS)
     crashes = ingest.read_typed(spark, path, CRASHES).select(*_crashes(spark, data_dir).columns)
     out = crashes.where(F.col("year") == DEFAULT_YEARS[0])
     for y in DEFAULT_YEARS[1:]:

@@ -27,26 +27,35 @@ def ingest_feed(raw: DataFrame, spec: FeedSpec, table_path: str, years: Iterable
     """Load one raw feed into its typed table, replacing only ``years``.
 
     Missing required columns fail before anything is written.  Rows are
-    parsed and filtered in the same pass that writes them; the row count of
-    every requested year after the load is returned.  Rerunning
+    parsed, filtered and counted in the same pass that writes them; the rows
+    loaded of every requested year are returned.  Rerunning
     with the same input rewrites the same partitions, so a run that was
-    stopped half-way is repaired by running it again.
+    stopped half-way is repaired by running it again.  A marker for each year
+    tells which state of the feed it holds, and is void while the year is replaced.
     """
+    spark = raw.sparkSession
     wanted = normalize_years(years)
     typed = typed_feed(raw, spec, wanted)
+    state = storage.files_state(raw)
+    _mark(spark, table_path, wanted, "")
     loaded = storage.replace_years(typed, table_path, wanted, spec.ddl())
-    for year in wanted:
-        storage.write_marker(raw.sparkSession, f"{table_path}/_loaded/{year}")
+    _mark(spark, table_path, wanted, state or "")
     log.info("%s: loaded %d rows of %d years", spec.name, sum(loaded.values()), len(wanted))
     return loaded
 
 
-def load_missing_years(raw: DataFrame, spec: FeedSpec, table_path: str, years: Iterable[int]) -> None:
-    """Load the years of which no load into the table has finished yet."""
-    spark = raw.sparkSession
-    missing = [y for y in normalize_years(years) if not storage.path_exists(spark, f"{table_path}/_loaded/{y}")]
-    if missing:
-        ingest_feed(raw, spec, table_path, missing)
+def _mark(spark: SparkSession, table_path: str, years: list[int], state: str) -> None:
+    for year in years:
+        storage.write_marker(spark, f"{table_path}/_loaded/{year}", state)
+
+
+def load_changed_years(raw: DataFrame, spec: FeedSpec, table_path: str, years: Iterable[int]) -> list[int]:
+    """Load the years whose stored rows don't come from the feed's present files; returns them."""
+    spark, state = raw.sparkSession, storage.files_state(raw)
+    stale = [y for y in normalize_years(years) if not state or storage.read_marker(spark, f"{table_path}/_loaded/{y}") != state]
+    if stale:
+        ingest_feed(raw, spec, table_path, stale)
+    return stale
 
 
 def read_typed(spark: SparkSession, table_path: str, spec: FeedSpec, years: Iterable[int] | None = None) -> DataFrame:

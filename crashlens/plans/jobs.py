@@ -143,7 +143,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_typed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     spec = FEEDS[feed]
     path = _typed_path(spark, data_dir, feed)
-    ingest.load_missing_years(CrashData(spark, data_dir).raw_feed(spec), spec, path, DEFAULT_YEARS)
+    ingest.load_changed_years(CrashData(spark, data_dir).raw_feed(spec), spec, path, DEFAULT_YEARS)
     return ingest.read_typed(spark, path, spec, DEFAULT_YEARS)
 
 

@@ -25,7 +25,7 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 WAREHOUSE_SETTING = "spark.crashlens.warehouse"
@@ -132,28 +132,13 @@ def has_snapshot(spark: SparkSession, table_path: str) -> bool:
 # Year-partitioned tables -----------------------------------------------------
 
 
-def list_files(spark: SparkSession, path: str) -> set[str]:
-    """Names of the data files directly in ``path`` (empty when it does not exist)."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return set()
-    names = (str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isFile())
-    return {n for n in names if not n.startswith((".", "_"))}
-
-
-def replace_years(
-    df: DataFrame,
-    table_path: str,
-    years: list[int],
-    empty_schema_ddl: str,
-) -> dict[int, int]:
-    """Replace the requested years of a year-partitioned Parquet table.
+def replace_years(df: DataFrame, table_path: str, years: list[int], empty_schema_ddl: str) -> dict[int, int]:
+    """Replace the requested years of a year-partitioned Parquet table; returns the rows loaded of each.
 
     ``df`` must already hold only rows of ``years``.  Years present in ``df``
     are overwritten through dynamic partition overwrite in one write; years
     never requested keep their files.  A requested year without rows is
-    overwritten with an empty partition so it ends empty.  Returns the row
-    count of every requested year after the write.
+    overwritten with an empty partition so it ends empty.
 
     Rows are rebalanced on ``year`` before the write (the ``rebalance``
     hint): adaptive execution splits a year holding many rows over as many
@@ -162,31 +147,34 @@ def replace_years(
     input split, at any data size.  The shuffle hashes deterministic input,
     so a retried task writes the same rows.
 
-    Which years received rows is read from the file listing: every file the
-    write commits carries the job's unique id in its name, so a requested
-    year whose file names did not change received no rows.  This needs no
-    second pass over the input.
+    Rows are counted by the tasks that write them, so nothing is read again.
+    Only the result of a task that commits counts, also when tasks are repeated.
     """
     spark = df.sparkSession
-    before = {y: list_files(spark, f"{table_path}/year={y}") for y in years}
+    loaded = Observation()
+    counts = [F.count_if(F.col("year") == y).alias(str(y)) for y in years]
     (
         df.hint("rebalance", "year")
+        .observe(loaded, F.count(F.lit(1)).alias("rows"), *counts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(table_path)
     )
-    untouched = [y for y in years if list_files(spark, f"{table_path}/year={y}") in (before[y], set())]
-    if untouched:
-        empty = spark.createDataFrame([], empty_schema_ddl).drop("year")
-        for y in untouched:
-            empty.write.mode("overwrite").parquet(f"{table_path}/year={y}")
-    # Rows per requested year, read back: the query reads no data column, only
-    # Parquet footers, so it costs little more than the listing.
-    counts = {y: 0 for y in years}
-    written = read_year_table(spark, table_path, empty_schema_ddl).where(F.col("year").isin(years))
-    counts |= {int(r["year"]): int(r["count"]) for r in written.groupBy("year").count().collect()}
-    return counts
+    rows = {y: int(loaded.get[str(y)]) for y in years}
+    for year in (y for y, n in rows.items() if not n):
+        spark.createDataFrame([], empty_schema_ddl).drop("year").write.mode("overwrite").parquet(f"{table_path}/year={year}")
+    return rows
+
+
+def files_state(df: DataFrame) -> str | None:
+    """A digest of the files that a table is read from, with their sizes and times of change; None without files."""
+    found = []
+    for path in df.inputFiles():
+        fs, hpath = _fs(df.sparkSession, path)
+        status = fs.getFileStatus(hpath)
+        found.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest() if found else None
 
 
 def read_year_table(spark: SparkSession, table_path: str, schema_ddl: str) -> DataFrame:

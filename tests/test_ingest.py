@@ -156,3 +156,31 @@ def test_crash_job_loads_a_published_csv(spark):
     raw.toDF(*[c.upper().replace("_", " ") for c in raw.columns]).write.option("header", True).csv(f"{folder}/feed")
     loaded = jobs.ingest_crashes(spark, folder, csv=f"{folder}/feed").collect()
     assert [(r["collision_id"], r["year"], r["injured"]) for r in loaded] == [(7, 2016, 2)]
+
+
+def test_stored_years_follow_the_feed(spark, odd_dir, tmp_path):
+    """New rows, and a load that stopped half-way, make the stored years stale."""
+    raw = spark.read.parquet(f"{odd_dir}/crash_reports.parquet")
+    folder, table = str(tmp_path / "feed"), str(tmp_path / "table")
+    raw.limit(300).write.parquet(folder)
+    feed = lambda: spark.read.parquet(folder)
+    count = lambda: ingest.read_typed(spark, table, CRASHES, [2016, 2017]).count()
+    assert ingest.load_changed_years(feed(), CRASHES, table, [2016, 2017]) == [2016, 2017]
+    first = count()
+    assert ingest.load_changed_years(feed(), CRASHES, table, [2016, 2017]) == []
+    raw.limit(300).write.mode("append").parquet(folder)
+    assert ingest.load_changed_years(feed(), CRASHES, table, [2016, 2017]) == [2016, 2017] and count() == 2 * first
+
+    broken = feed().withColumn("number_of_persons_injured", F.lit("junk"))
+    with pytest.raises(Exception, match="junk"):
+        ingest.ingest_feed(broken, CRASHES, table, [2017])
+    assert ingest.load_changed_years(feed(), CRASHES, table, [2016, 2017]) == [2017]
+
+
+def test_rows_are_counted_while_loading(spark, odd_dir, tmp_path, monkeypatch):
+    """The counts equal the table's, although nothing reads it."""
+    raw = spark.read.parquet(f"{odd_dir}/crash_reports.parquet")
+    monkeypatch.setattr(ingest.storage, "read_year_table", None)
+    loaded = ingest.ingest_feed(raw, CRASHES, str(tmp_path), [2015, 2016, 1990])
+    monkeypatch.undo()
+    assert loaded == {1990: 0} | year_counts(spark, str(tmp_path)) and loaded[2016] > 0

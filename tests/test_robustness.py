@@ -35,10 +35,15 @@ def test_streams_read_folders_and_later_files(spark, small_dir, folder_tables, n
     assert after.exceptAll(whole).isEmpty()
 
 
-def test_upsert_with_another_bucket_count(spark, small_dir):
-    jobs.upsert_crashes_incremental(spark, small_dir, buckets=16).count()
-    after = jobs.upsert_crashes_incremental(spark, small_dir, buckets=4)
-    assert after.count() == after.select("collision_id").distinct().count()
+def test_upsert_after_a_changed_shuffle_setting(spark, small_dir):
+    before = jobs.upsert_crashes_incremental(spark, small_dir)
+    rows, partitions = before.count(), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = jobs.upsert_crashes_incremental(spark, small_dir)
+        assert after.count() == rows == after.select("collision_id").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def test_summaries_after_a_partial_load(spark, odd_dir, tmp_path):
