@@ -17,7 +17,8 @@ def percent_2dp(numerator: str | Column, denominator: str | Column) -> Column:
     """
     n = col_of(numerator).cast("bigint")
     d = col_of(denominator).cast("bigint")
-    hundredths = F.floor((F.abs(n) * 20000 + d) / (d * 2)).cast("bigint")
+    twice = F.nullif(F.greatest(d, F.lit(0)) * 2, F.lit(0))
+    hundredths = F.call_function("div", F.abs(n) * 20000 + d, twice)
     signed = F.when(n < 0, -hundredths).otherwise(hundredths)
     return F.when(d > 0, signed.cast("double") / F.lit(100.0))
 

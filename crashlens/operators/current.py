@@ -1,5 +1,7 @@
 """Current-state tables: the latest row of every key, kept as sets of changes.
 
+With ``pick=earliest_by_key`` a table holds the first row of every key instead.
+
 A table is a folder of numbered Parquet sets.  A merge only writes the rows that
 arrived, as one more set, and reading picks the latest row of each key over the
 newest full set and the changes after it.  A set counts once it is complete, so a
@@ -9,6 +11,8 @@ nothing.  Older sets are kept; one job at a time may write to a table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -40,16 +44,16 @@ def replace_current(rows: DataFrame, table: str, key: str) -> None:
     _write(latest_by_key(rows, key), table, "full")
 
 
-def merge_current(rows: DataFrame, table: str, key: str, changes_kept: int = CHANGES_KEPT) -> None:
+def merge_current(rows: DataFrame, table: str, key: str, changes_kept: int = CHANGES_KEPT, pick: Callable = latest_by_key) -> None:
     """Merge rows into the table: a row counts only if it is the latest of its key."""
     spark = rows.sparkSession
-    _write(latest_by_key(rows, key), table, "changes")
+    _write(pick(rows, key), table, "changes")
     if len(_in_use(spark, table)) > changes_kept:
-        _write(read_current(spark, table, rows.schema, key), table, "full")
+        _write(read_current(spark, table, rows.schema, key, pick=pick), table, "full")
 
 
-def read_current(spark: SparkSession, table: str, schema: StructType, key: str, *columns: str) -> DataFrame:
+def read_current(spark: SparkSession, table: str, schema: StructType, key: str, *columns: str, pick: Callable = latest_by_key) -> DataFrame:
     """The latest row of every key, or only its ``columns`` beside key and arrival time."""
     paths = [f"{table}/{name}" for name in _in_use(spark, table)]
     rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    return latest_by_key(rows.select(key, *columns, "landed_at") if columns else rows, key)
+    return pick(rows.select(key, *columns, "landed_at") if columns else rows, key)

@@ -69,10 +69,11 @@ def sample_crashes_by_borough(crashes: DataFrame, fraction: float = 0.01, seed:
 
     Each row is kept independently with probability ``fraction``, so every
     borough is sampled at the same rate (a stratified sample with equal
-    fractions) without listing the boroughs first.  A row's values and the
-    seed decide, so the same seed gives the same sample however the files are
-    split; rows that are equal in every column share their fate.
+    fractions) without listing the boroughs first.  A row's values, its number
+    among equal rows and the seed decide, so the same seed gives the same sample
+    however the files are split.
     """
-    chance = F.pmod(F.xxhash64(F.lit(seed), *crashes.columns), F.lit(1 << 30)) / float(1 << 30)
-    kept = crashes.where(F.col("borough").isNotNull() & (chance < F.lit(fraction)))
-    return kept.select("collision_id", "crash_date", "borough", "injured", "killed")
+    equal = crashes.where(F.col("borough").isNotNull()).groupBy(*crashes.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = equal.select(*crashes.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    chance = F.pmod(F.xxhash64(F.lit(seed), *crashes.columns, "_copy"), F.lit(1 << 30)) / float(1 << 30)
+    return numbered.where(chance < F.lit(fraction)).select("collision_id", "crash_date", "borough", "injured", "killed")

@@ -2,8 +2,8 @@
 
 * :func:`ingest_feed` loads one feed for a set of years, replacing only
   those years in the stored table.
-* :func:`apply_load_requests` replays the loader request log in order,
-  recording each finished request so a restarted run skips it.
+* :func:`apply_load_requests` runs the requests in the loader's log,
+  recording each finished one so a restarted run skips it.
 * :func:`rejected_rows` gives the rows that loading drops or alters.
 """
 
@@ -83,31 +83,33 @@ def parse_request(feed: str | None, years: list | None) -> tuple[FeedSpec, list[
 
 
 def apply_load_requests(spark: SparkSession, raw_feeds: dict[str, DataFrame], requests: DataFrame, root: str) -> DataFrame:
-    """Run loader requests in ``request_id`` order and report the final contents.
+    """Run loader requests and report the final contents.
 
-    Each valid request replaces its years in that feed's typed table under
-    ``root``.  A marker per finished request is written under
-    ``root/_requests``; a restarted run skips requests already marked, so
-    no year is loaded twice.  The request log is a short control table, so
-    it is read on the driver; the loads themselves run on the cluster.
+    The years of all valid requests that are due are loaded in one pass over each
+    feed into its typed table under ``root``; as all read the same feed, that gives
+    what loading them one by one gives.  A marker per finished request is written under
+    ``root/_requests``; a restarted run skips requests already marked.  The request log is a
+    short control table, so it is read on the driver; the loads themselves run on the cluster.
 
     Output: one row per (feed letter, year) requested by a valid request,
     with the number of rows that year holds at the end.
     """
-    log_dir = f"{root}/_requests"
-    pending = requests.select("request_id", "feed", "years").orderBy("request_id").collect()
     requested: dict[str, set[int]] = {}
-    for request in pending:
+    due: dict[str, dict[str, list[int]]] = {}
+    for request in requests.select("request_id", "feed", "years").orderBy("request_id").collect():
         parsed = parse_request(request["feed"], request["years"])
         if parsed is None:
             continue
         spec, years = parsed
         requested.setdefault(spec.code, set()).update(years)
-        marker = f"{log_dir}/request-{int(request['request_id'])}"
-        if storage.path_exists(spark, marker):
-            continue
-        counts = ingest_feed(raw_feeds[spec.name], spec, f"{root}/{spec.name}", years)
-        storage.write_marker(spark, marker, ",".join(f"{y}:{n}" for y, n in sorted(counts.items())))
+        marker = f"{root}/_requests/request-{int(request['request_id'])}"
+        if not storage.path_exists(spark, marker):
+            due.setdefault(spec.code, {})[marker] = years
+    for code, markers in due.items():
+        spec = FEEDS_BY_CODE[code]
+        counts = ingest_feed(raw_feeds[spec.name], spec, f"{root}/{spec.name}", [y for years in markers.values() for y in years])
+        for marker, years in markers.items():
+            storage.write_marker(spark, marker, ",".join(f"{y}:{counts[y]}" for y in years))
 
     frames = []
     for code, years in sorted(requested.items()):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.current import read_current
-from crashlens.operators.versions import as_of, conflicting_versions, latest_by_key, version_history
+from crashlens.operators.versions import as_of, conflicting_versions, earliest_by_key, latest_by_key, version_history
 from crashlens.plans import analytics, approximate, context, history, ingest, learning, network, quality, refresh, summaries
 from crashlens.sources import storage
 from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS, check_required_columns
@@ -542,7 +542,7 @@ def stream_fatal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per fatal crash, at the first fatal record to arrive."""
     out, checkpoint = _stream_dirs(spark, data_dir, "fatal_alerts")
     streams.fatal_alert_stream(_raw_stream(spark, data_dir, "crash_reports"), out, checkpoint)
-    return spark.read.schema(f"{streams.ALERT_DDL}, batch bigint").parquet(out).drop("batch")
+    return streams.read_fatal_alerts(spark, out)
 
 
 def stream_late_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -556,9 +556,8 @@ def stream_dedupe_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each person record once, at its first arrival."""
     out, checkpoint = _stream_dirs(spark, data_dir, "dedupe_persons")
     raw = _raw_stream(spark, data_dir, "person_reports")
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in raw.schema.fields)
-    streams.dedupe_stream(raw, out, checkpoint)
-    return spark.read.schema(f"{ddl}, batch bigint").parquet(out).drop("batch")
+    streams.first_arrival_stream(raw, out, checkpoint, "unique_id")
+    return read_current(spark, out, raw.schema, "unique_id", pick=earliest_by_key)
 
 
 def stream_person_crash_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ checkpoint folder and writes with exactly-once effect:
   named by ``N`` (a ``batch=N`` partition, a ``version-N`` snapshot or a
   staged ``merges/batch=N`` change set) with overwrite, so a batch replayed
   after a failure rewrites the same place instead of adding to it;
-* stateful operators (windowed counts, first arrivals) keep their state in
+* stateful operators (windowed counts, joins) keep their state in
   the checkpointed state store, so a restart resumes with it.
 
 Queries run with ``availableNow`` triggers: each call processes what has
@@ -22,16 +22,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from crashlens.functions.parse import parse_date, try_parse_int, utc_date, utc_wall_clock
-from crashlens.operators.current import merge_current
+from crashlens.operators.current import merge_current, read_current
+from crashlens.operators.versions import earliest_by_key
 from crashlens.sources import storage
 from crashlens.sources.feeds import CRASHES, DEFAULT_YEARS, typed_feed
 
 
 def feed_stream(
-    spark: SparkSession, folder: str, file_pattern: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, file_pattern: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files in ``folder`` matching ``file_pattern``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
@@ -88,48 +89,20 @@ def hourly_counts_stream(stream: DataFrame, table_path: str, checkpoint: str, ye
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
-ALERT_DDL = "collision_id bigint, alerted_at timestamp, killed int"
-
-
-def _first_arrivals(stream: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Per key, its earliest row so far, plus when the key was first and last seen.
-
-    A streaming aggregation keeps one state row per key in the checkpointed
-    state store.  In update mode each micro-batch emits only the keys it
-    touched; ``current_timestamp()`` is the micro-batch's own timestamp
-    (recorded in the offset log, so a replay sees the same value), hence a
-    key is new in this batch exactly when its first and last seen times are
-    equal.  The work per batch is proportional to the batch, not to the
-    output so far.
-    """
-    others = [c for c in stream.columns if c != key]
-    stamped = stream.withColumn("_seen", F.current_timestamp())
-    return stamped.groupBy(key).agg(
-        F.min_by(F.struct(*others), F.col(order_col)).alias("_row"),
-        F.min("_seen").alias("_first_seen"),
-        F.max("_seen").alias("_last_seen"),
-    )
-
-
-def _new_keys(batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    fresh = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-    return fresh.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns if c != key]).select(*columns)
-
+def _fatal(rows: DataFrame) -> DataFrame:
+    killed = try_parse_int("number_of_persons_killed")
+    return rows.where(killed > 0).select("collision_id", "landed_at", killed.alias("killed"))
 
-def fatal_alert_stream(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """One alert per collision at its first fatal row; later fatal rows raise nothing.
 
-    The state store remembers every alerted collision; batch ``N`` writes
-    the collisions first seen in it into ``batch=N``.
-    """
-    killed = try_parse_int("number_of_persons_killed")
-    fatal = stream.where(killed > 0).select("collision_id", F.col("landed_at").alias("alerted_at"), killed.alias("killed"))
-    firsts = _first_arrivals(fatal, "collision_id", "alerted_at")
+def fatal_alert_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """One alert per collision at its first fatal row; later fatal rows raise nothing."""
+    first_arrival_stream(_fatal(stream), table, checkpoint, "collision_id")
 
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(_new_keys(batch, "collision_id", fatal.columns), table_path, batch_id)
 
-    _run(firsts.writeStream.outputMode("update").foreachBatch(alert), checkpoint)
+def read_fatal_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """The alerts so far."""
+    schema = T.StructType.fromDDL("collision_id bigint, landed_at timestamp, killed int")
+    return read_current(spark, table, schema, "collision_id", pick=earliest_by_key).withColumnRenamed("landed_at", "alerted_at")
 
 
 QUARANTINE_DDL = "unique_id bigint, collision_id bigint, crash_date date, landed_at timestamp, lag_days int"
@@ -164,18 +137,14 @@ def late_row_quarantine_stream(
     _run(routed.writeStream.foreachBatch(route), checkpoint)
 
 
-def dedupe_stream(stream: DataFrame, table_path: str, checkpoint: str, key: str = "unique_id") -> None:
-    """Pass on each record once: the earliest row of every ``key``, at its first arrival.
+def first_arrival_stream(stream: DataFrame, table: str, checkpoint: str, key: str = "unique_id") -> None:
+    """Keep the row of every ``key`` that landed first, read with ``read_current`` and ``earliest_by_key``.
 
-    Seen keys live in the state store; batch ``N`` writes the records first
-    seen in it into ``batch=N``.
+    Each micro-batch is one more set of changes, and the earliest row wins when the
+    table is read.  So files may come in any order and any number at a time, a replayed
+    batch changes nothing, and the query keeps no state.
     """
-    firsts = _first_arrivals(stream, key, "landed_at")
-
-    def first_only(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(_new_keys(batch, key, stream.columns), table_path, batch_id)
-
-    _run(firsts.writeStream.outputMode("update").foreachBatch(first_only), checkpoint)
+    _run(stream.writeStream.foreachBatch(lambda batch, _: merge_current(batch, table, key, pick=earliest_by_key)), checkpoint)
 
 
 def person_crash_join_stream(

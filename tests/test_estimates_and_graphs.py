@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import normalized_or_null
-from crashlens.plans import jobs, network
+from crashlens.plans import approximate, jobs, network
 from crashlens.sources.raw import CrashData
 
 
@@ -187,3 +187,9 @@ def test_kmeans_clusters_cover_all_located_crashes(spark, medium_dir):
     ).count()
     assert sum(r["crashes"] for r in result) == located
     assert all(40.45 <= r["centre_latitude"] <= 41.0 for r in result)
+
+
+def test_equal_rows_are_sampled_one_by_one(spark):
+    rows = spark.range(20_000).select(F.lit(1).alias("collision_id"), F.lit("2016").alias("crash_date"), F.lit("BRONX").alias("borough"), F.lit(0).alias("injured"), F.lit(0).alias("killed"))
+    first = approximate.sample_crashes_by_borough(rows, 0.1, seed=3).count()
+    assert 1800 < first < 2200 and first == approximate.sample_crashes_by_borough(rows.repartition(5), 0.1, seed=3).count()

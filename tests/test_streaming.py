@@ -96,10 +96,12 @@ def test_hourly_counts_stream_equals_batch_counts(spark, small_dir, arrivals):
     assert_same_rows(got, expected)
 
 
-def test_fatal_alerts_once_per_collision(spark, small_dir, arrivals):
+@pytest.mark.parametrize("step", [1, -1])
+def test_fatal_alerts_once_per_collision(spark, small_dir, arrivals, step):
+    """The first fatal row counts, also when the files come in reverse order."""
     table, checkpoint = outputs()
-    run_in_two_sessions(spark, arrivals["crash_reports"], lambda s: streams.fatal_alert_stream(s, table, checkpoint))
-    got = spark.read.schema(f"{streams.ALERT_DDL}, batch bigint").parquet(table).drop("batch").collect()
+    run_in_two_sessions(spark, arrivals["crash_reports"][::step], lambda s: streams.fatal_alert_stream(s, table, checkpoint))
+    got = streams.read_fatal_alerts(spark, table).collect()
     raw = spark.read.parquet(f"{small_dir}/crash_reports.parquet")
     killed = F.regexp_extract("number_of_persons_killed", r"^([+-]?\d+)(\.0*)?$", 1).try_cast("int")
     fatal = raw.where(killed > 0).select("collision_id", F.col("landed_at").alias("alerted_at"), killed.alias("killed"))
@@ -122,12 +124,12 @@ def test_quarantine_routes_every_row_once(spark, small_dir, arrivals):
                      raw.collect())
 
 
-def test_dedupe_stream_passes_each_record_once(spark, small_dir, arrivals):
+@pytest.mark.parametrize("step", [1, -1])
+def test_first_arrivals_for_any_order_of_files(spark, small_dir, arrivals, step):
     table, checkpoint = outputs()
     raw = spark.read.parquet(f"{small_dir}/person_reports.parquet")
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in raw.schema.fields)
-    run_in_two_sessions(spark, arrivals["person_reports"], lambda s: streams.dedupe_stream(s, table, checkpoint))
-    got = spark.read.schema(f"{ddl}, batch bigint").parquet(table).drop("batch").collect()
+    run_in_two_sessions(spark, arrivals["person_reports"][::step], lambda s: streams.first_arrival_stream(s, table, checkpoint))
+    got = read_current(spark, table, raw.schema, "unique_id", pick=earliest_by_key).collect()
     assert_same_rows(got, earliest_by_key(raw, "unique_id").collect())
 
 
