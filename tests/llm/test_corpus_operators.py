@@ -312,9 +312,10 @@ def test_published_licence_texts(spark):
 
 
 def test_each_licence_rule_on_wrapped_sentences(spark):
-    texts = ["\n\n".join(textwrap.fill(licences.SENTENCES[x] + ".", 40) for x in needed) for _, needed in licences.RULES]
+    rules = [(name, needed) for name, needed in licences.RULES if needed[0] in licences.SENTENCES]
+    texts = ["\n\n".join(textwrap.fill(licences.SENTENCES[x] + ".", 40) for x in needed) for _, needed in rules]
     found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).orderBy("id").collect()
-    assert [(r.licences, tuple(r.licence_sentences)) for r in found] == [([name], needed) for name, needed in licences.RULES]
+    assert [(r.licences, tuple(r.licence_sentences)) for r in found] == [([name], needed) for name, needed in rules]
     inside = licences.scan_licences(spark.createDataFrame([("It is not released under the MIT License.",)], "text string"))
     assert inside.first().licences == []
 
@@ -346,3 +347,18 @@ def test_empty_table(spark, name):
         "mix": lambda d: mixing.mix(d.withColumn("size", mixing.word_count("text")), "size"), "pack": lambda d: packing.pack_documents(d, TOKENIZER), "licences": licences.scan_licences,
     }
     assert run[name](none).count() == 0
+
+
+def test_names_and_identifier_lines_of_licences(spark):
+    """Titles, notices and identifier lines count; sentences about a licence don't."""
+    stated = [(spdx, text) for spdx, names in licences.NAMES.items() for text in (
+        f"x\n{names[0]}\n\nmore", f"Licensed under the {names[-1]}.", f"This project is released under the terms of the {names[0]}", f"// SPDX-License-Identifier: {spdx}",
+    )]
+    holder = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n{0}" + licences.SENTENCES["bsd-name"]
+    long_name = "the " + "very " * 3000 + "long\nnamed company"
+    stated += [("BSD-3-Clause", holder.format("").replace("the copyright holder", long_name)), ("BSL-1.0", licences.SENTENCES["boost-grant"] + ":"), ("Zlib", licences.SENTENCES["zlib-grant"] + ":")]
+    mentions = [f"We compared the {n[0]} with others." for n in licences.NAMES.values()] + ["neither the name of " * 20_000]
+    rows = stated + [(None, text) for text in mentions]
+    found = licences.scan_licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "id int, text string")).orderBy("id").collect()
+    assert len(licences.NAMES) >= 60
+    assert [(r.licences, r.text[:80]) for r in found] == [([name] if name else [], t[:80]) for name, t in rows]
