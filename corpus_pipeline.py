@@ -8,6 +8,8 @@ returns the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,17 @@ from crashlens.llm.simhash import near_duplicates
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that pass the quality rules."""
-    return _kept(docs, quality_rules(docs), "kept")
+    return _kept(docs, quality_rules, "kept")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with the same text but for white space."""
-    return _kept(docs, exact_duplicates(docs), "kept")
+    return _kept(docs, exact_duplicates, "kept")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return _kept(docs, near_duplicates(docs), "first_of_component")
+    return _kept(docs, near_duplicates, "first_of_component")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,8 +49,10 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return pack_documents(docs, word_tokenizer())
 
 
-def _kept(docs: DataFrame, judged: DataFrame, verdict: str) -> DataFrame:
-    return judged.where(verdict).select(docs.columns)
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: str) -> DataFrame:
+    """The documents with a good verdict; other names keep their columns from those that the judge adds."""
+    own = [c if c in ("doc_id", "text") else f"own_{place}" for place, c in enumerate(docs.columns)]
+    return judge(docs.toDF(*own)).where(verdict).select(own).toDF(*docs.columns)
 
 
 STAGES = [

@@ -3,7 +3,6 @@ per-document Arrow functions, stored intermediate tables and ranks."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
@@ -27,11 +26,10 @@ def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; a new local one where that is unset."""
+    """The folder in ``spark.checkpoint.dir``, which all executors must see."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = tempfile.mkdtemp(prefix="crashlens-llm-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        raise RuntimeError("set spark.checkpoint.dir to storage that all executors see")
     return folder
 
 

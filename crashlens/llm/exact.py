@@ -7,8 +7,8 @@ contents, never from a hash, so two documents share a name only if their texts
 are equal.
 
 Copies within a slice of a task's rows are matched there first, and only one of
-them goes on to the shuffle.  A group of copies therefore never meets in one
-task, however many rows it has.
+them goes on to the shuffle.  Of a group of copies, one task therefore gets at most
+one row for each slice of 8 MB of text.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.common import BLANKS, by_document, stored, unpacked
 
-#: Bytes in a block; most documents then have one.
-BLOCK_BYTES = 1 << 15
+#: Bytes in a block; most documents have several.
+BLOCK_BYTES = 1 << 11
 
 
 def _compare_locally(texts: pa.Array) -> tuple:

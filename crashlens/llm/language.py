@@ -21,7 +21,7 @@ from crashlens.llm.common import by_document, unpacked, words
 #: Documents of each language that are learned from, on average; never over twice as many in all.
 TRAINING_DOCUMENTS = 250
 
-#: Longer words are scored in parts of this many characters, so that probabilities stay above zero.
+#: Words up to this many characters are scored together.  Learning cuts longer ones into such parts.
 _LONGEST_WORD = 40
 _ROUNDS = 3
 _REMEMBERED = 500_000
@@ -140,6 +140,9 @@ class LanguageModel:
         if len(self.known) > _REMEMBERED:
             self.known = {}
         new = [w for w in found if w not in self.known]
+        long = {w for w in new if len(w) > _LONGEST_WORD and len(w.decode()) >= _LONGEST_WORD}
+        self.known.update((w, self._long_score(_START + w.decode().lower())) for w in long)
+        new = [w for w in new if w not in long]
         for at in range(0, len(new), 20_000):
             part = new[at : at + 20_000]
             pieces = [_spelled(w.decode()) for w in part]
@@ -150,6 +153,32 @@ class LanguageModel:
         return np.array([self.known[w] for w in found]).reshape(-1, len(self.languages))
 
 
+    def _long_score(self, word: str) -> np.ndarray:
+        """Log probability of a word of any length: the forward pass keeps only as many places as pieces are long, and rescales them."""
+        letters = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.int64)
+        start, node, edges = np.arange(len(letters)), np.zeros(len(letters), np.int64), []
+        length = 0
+        while len(start):
+            node = self.tree.follow(node, letters[start + length])
+            length += 1
+            is_piece = (self.tree.piece[node] > 0) | (length == 1)
+            edges.append((start[is_piece] + length, np.full(is_piece.sum(), length), self.tree.piece[node[is_piece]]))
+            longer = (node > 0) & (start + length < len(letters))
+            start, node = start[longer], node[longer]
+        end, size, piece = (np.concatenate(part) for part in zip(*edges, strict=True))
+        order = np.argsort(end, kind="stable")
+        size, chance = size[order], self.chance[piece[order]]
+        bounds = np.searchsorted(end[order], np.arange(1, len(letters) + 2)).tolist()
+        # Row 0 holds the place just reached, row n the one n letters before.
+        reached, scale = np.zeros((length + 1, len(self.languages))), np.zeros(len(self.languages))
+        reached[0] = 1
+        for a, b in zip(bounds, bounds[1:]):
+            new = (reached[size[a:b] - 1] * chance[a:b]).sum(axis=0)
+            reached = np.concatenate([new[None] / new, reached[:-1] / new])
+            scale += np.log(new)
+        return scale
+
+
 def learn(texts: list[str], languages: list[str], pieces: list[str]) -> LanguageModel:
     """Learn piece probabilities from texts and their languages."""
     names = sorted(set(languages))
@@ -188,8 +217,9 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text: str =
     """Predict the language of whole texts.
 
     Returns every row of ``docs`` with ``lang_pred`` and ``score``, the
-    probability of that language among the learned ones.  A text that is null or
-    has no letter gets ``und`` and score 0, as does every text without a model.
+    probability of that language among the learned ones; the first by name wins a
+    tie.  A text that is null or has no letter gets ``und`` and score 0, as does every
+    text without a model.  Repeated rows get equal values, an empty table gives an empty one.
     """
 
     def predict(texts: pa.Array) -> tuple:

@@ -107,8 +107,8 @@ def _tilts(counts: DataFrame, sources: DataFrame) -> DataFrame:
             "low", "high", (F.col("done") | near | F.col("words").isNull()).alias("done"),
         ), "mix-tilts")
         if state.where(~F.col("done")).isEmpty():
-            break
-    return state.select("key", "mean", "tilt")
+            return state.select("key", "mean", "tilt")
+    raise RuntimeError(f"{state.where(~F.col('done')).count()} sources are not at their targets after {_MOST_STEPS} steps")
 
 
 def _whole_copies(sizes: pd.DataFrame) -> pd.DataFrame:

@@ -16,6 +16,8 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -309,6 +311,14 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     return found
 
 
+def _apart(found: list[Span], own: list[Span]) -> list[Span]:
+    """The spans of ``found`` that touch none of ``own``."""
+    starts = sorted((a, b) for _, a, b in own)
+    # The furthest end of all spans that start no later than each one.
+    reach = list(accumulate((b for _, b in starts), max, initial=0))
+    return [s for s in found if reach[bisect_left(starts, (s[2],))] <= s[1]]
+
+
 def _written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in sorted(spans))
 
@@ -329,7 +339,8 @@ def train_tagger(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     chosen = sampled(docs.where(F.col(text).rlike("[0-9@]")).select(doc_id, text), doc_id, TRAINING_DOCUMENTS)
     windows = by_document(chosen, text, examples, "codes binary, tags binary").select("codes", "tags")
-    found = windows.limit(2 * TRAINING_DOCUMENTS).toPandas()
+    # Sorted, so that the order of rows doesn't change what is learned.
+    found = windows.limit(2 * TRAINING_DOCUMENTS).toPandas().map(bytes).sort_values(["codes", "tags"])
     codes, tags = (np.frombuffer(b"".join(map(bytes, found[c])), np.uint8).reshape(-1, WINDOW).astype(np.int64) for c in ("codes", "tags"))
     pick = np.random.default_rng(0).permutation(len(codes))[:TRAINING_WINDOWS]
     tagger = Tagger()
@@ -345,17 +356,15 @@ def personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFr
     ``n_phone`` (matches of the patterns), ``base_spans`` (those matches) and
     ``spans`` (with what the tagger adds where no pattern matched).  A span is
     written kind:start:end in code points, the end exclusive; spans are sorted
-    by kind in that order, then by start.  A null text is empty.
+    by kind in that order, then by start.  A null text is empty.  Each row is scanned on
+    its own, so repeated rows get equal spans and an empty table gives an empty one.
     """
 
     def find(texts: pa.Array) -> tuple:
         hot = _may_hold(texts)
         held = texts.filter(pa.array(hot)).to_pylist()
         base = [pattern_spans(t) for t in held]
-        more = [
-            [s for s in found if all(s[2] <= a or b <= s[1] for _, a, b in own)]
-            for found, own in zip(tagged_spans(held, tagger), base, strict=True)
-        ]
+        more = [_apart(found, own) for found, own in zip(tagged_spans(held, tagger), base, strict=True)]
         counts = np.zeros((len(texts), len(KINDS)), np.int64)
         counts[hot] = [[sum(s[0] == k for s in own) for k in range(len(KINDS))] for own in base] or np.zeros((0, len(KINDS)))
         written = [[""] * len(texts), [""] * len(texts)]

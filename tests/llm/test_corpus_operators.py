@@ -362,3 +362,43 @@ def test_names_and_identifier_lines_of_licences(spark):
     found = licences.scan_licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "id int, text string")).orderBy("id").collect()
     assert len(licences.NAMES) >= 60
     assert [(r.licences, r.text[:80]) for r in found] == [([name] if name else [], t[:80]) for name, t in rows]
+
+
+def test_words_of_any_length_sum_all_segmentations():
+    pieces = ["▁", "a", "b", "ab", "ba", "aba", "▁a", "c"]
+    model = language.learn(["ab aba c", "ba bab b"], ["x", "y"], pieces)
+    chance = {p: model.chance[i + 1] for i, p in enumerate(pieces)}
+    rng = random.Random(1)
+    for size in (3, 39, 40, 41, 90):
+        word = "".join(rng.choice("abcd") for _ in range(size))
+        spelled = "▁" + word
+        reached = [np.ones(2)] + [np.zeros(2) for _ in spelled]
+        for end in range(1, len(spelled) + 1):
+            for start in range(max(0, end - 3), end):
+                piece = spelled[start:end]
+                if piece in chance or end - start == 1:
+                    reached[end] = reached[end] + reached[start] * chance.get(piece, model.chance[0])
+        assert np.allclose(model.word_scores([word.encode()])[0], np.log(reached[-1]), rtol=1e-9)
+    assert np.isfinite(model.word_scores([b"abc" * 20_000])).all()
+
+
+def test_tagged_spans_beside_many_matches():
+    rng = random.Random(6)
+    span = lambda: (rng.randrange(4), a := rng.randrange(300), a + rng.randint(1, 9))
+    for _ in range(200):
+        own, found = [span() for _ in range(rng.randint(0, 12))], [span() for _ in range(12)]
+        assert private._apart(found, own) == [s for s in found if all(s[2] <= a or b <= s[1] for _, a, b in own)]
+
+
+def test_targets_that_are_missed_raise(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "_MOST_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not at their targets"):
+        mixing.mix(docs.withColumn("size", mixing.word_count("text")), "size")
+
+
+def test_no_documents_to_scan_or_score(spark):
+    none = spark.createDataFrame([], SCHEMA + ", n_email int, lang string, score int, predicted string")
+    assert private.personal_data(none, private.train_tagger(none)).count() == 0
+    assert language.identify_language(none, language.learn_languages(none, ["a"])).count() == 0
+    own = spark.createDataFrame([(1, "write to me@site.example.org", "mine", "x")], "doc_id long, text string, n_email string, spans string")
+    assert private.personal_data(own, private.Tagger()).first().n_email == 1
