@@ -37,12 +37,13 @@ def spark():
 
     session = build_session(
         "local[4]",
-        extra={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"},
+        extra={
+            "spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8",
+            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="crashlens-ckpt-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     # Tests keep their tables in a fresh folder of their own.
     session.conf.set("spark.crashlens.warehouse", tempfile.mkdtemp(prefix="crashlens-test-"))
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="crashlens-ckpt-"))
     yield session
     session.stop()
