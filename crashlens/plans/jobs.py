@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators.current import read_current
 from crashlens.operators.versions import as_of, conflicting_versions, earliest_by_key, latest_by_key, version_history
-from crashlens.plans import analytics, approximate, context, history, ingest, learning, network, quality, refresh, summaries
+from crashlens.plans import analytics, approximate, context, history, ingest, learning, network, patterns, quality, refresh, summaries
 from crashlens.sources import storage
 from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS, check_required_columns
 from crashlens.sources.jdbc import publish_by_year
@@ -399,6 +399,31 @@ def fill_missing_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.fill_missing_boroughs(CrashData(spark, data_dir).raw_crashes)
 
 
+def significant_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.significant_hotspots(CrashData(spark, data_dir).raw_crashes)
+
+
+def safety_equipment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.safety_equipment_effect(CrashData(spark, data_dir).raw_persons)
+
+
+def feed_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.feed_value_drift(_raw_tables(spark, data_dir))
+
+
+def crash_cause_combinations(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    return patterns.crash_cause_combinations(CrashData(spark, data_dir).raw_crashes, min_share)
+
+
+def crash_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.crash_level_changes(CrashData(spark, data_dir).raw_crashes)
+
+
+def match_misspelled_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = CrashData(spark, data_dir)
+    return patterns.match_misspelled_streets(data.raw_crashes, data.raw("street_volumes"))
+
+
 # Data quality ----------------------------------------------------------------
 
 
