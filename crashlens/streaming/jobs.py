@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from crashlens.functions.parse import parse_date, try_parse_int, utc_date, utc_wall_clock
 from crashlens.operators.current import merge_current, read_current
 from crashlens.operators.versions import earliest_by_key
-from crashlens.sources import storage
 from crashlens.sources.feeds import CRASHES, DEFAULT_YEARS, typed_feed
 
 
