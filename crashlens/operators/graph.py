@@ -3,8 +3,8 @@
 Both algorithms keep the graph as DataFrames (one row per node, one per
 directed edge) and run one join plus one aggregation per iteration, so the
 graph is never gathered on the driver or in one task.  Lineage is cut
-every few iterations with ``checkpoint()``, which writes to the cluster's
-shared checkpoint folder, so a lost executor recomputes at most a few steps.
+with ``checkpoint()``, which writes to the cluster's shared checkpoint folder,
+so plans stay short and a lost executor recomputes at most a few steps.
 """
 
 from __future__ import annotations
@@ -22,7 +22,13 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
         sc.setCheckpointDir(folder)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", checkpoint_every: int = 3) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The table as stored in the shared checkpoint folder, without the steps that led to it."""
+    _ensure_checkpoint_dir(df)
+    return df.checkpoint()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Min-label propagation with pointer jumping: each round, a node takes the
@@ -30,17 +36,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", c
     label.  It stops when no label changes, which is exact for any graph.
     Returns (node, component).
     """
-    _ensure_checkpoint_dir(edges)
-    both = (
+    both = checkpointed(
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
         .distinct()
     )
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
     labels = labels.checkpoint()
-    round_no = 0
     while True:
-        round_no += 1
         offers = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
         stepped = labels.join(offers.withColumnRenamed("a", "node"), "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label")
@@ -48,7 +51,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", c
         jumped = stepped.alias("s").join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
             F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
         )
-        jumped = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.cache()
+        jumped = jumped.checkpoint()
         changed = (
             jumped.alias("x").join(labels.alias("y"), "node").where(F.col("x.label") != F.col("y.label")).limit(1).count()
         )

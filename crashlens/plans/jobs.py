@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators.current import read_current
 from crashlens.operators.versions import as_of, conflicting_versions, earliest_by_key, latest_by_key, version_history
-from crashlens.plans import analytics, approximate, context, history, ingest, learning, network, patterns, quality, refresh, summaries
+from crashlens.plans import analytics, approximate, areas, context, expected, history, ingest, learning, network, patterns, quality, refresh, summaries
 from crashlens.sources import storage
 from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS, check_required_columns
 from crashlens.sources.jdbc import publish_by_year
@@ -607,3 +607,19 @@ def vehicle_type_pair_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
 def intersection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly crash rows of the ten busiest normalized intersections."""
     return analytics.intersection_trend(CrashData(spark, data_dir).crashes())
+
+
+def street_risk_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash rate of each street, corrected for chance where traffic is low."""
+    data = CrashData(spark, data_dir)
+    return expected.street_risk_adjusted(data.raw_crashes, data.raw("street_volumes"))
+
+
+def unreported_crash_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes known of each month, and how many to expect once late reports have arrived."""
+    return expected.unreported_crash_estimate(CrashData(spark, data_dir).raw_crashes)
+
+
+def dense_crash_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of any shape in which crashes lie densely together."""
+    return areas.dense_crash_areas(CrashData(spark, data_dir).raw_crashes)
