@@ -52,7 +52,7 @@ def merge_current(rows: DataFrame, table: str, key: str, changes_kept: int = CHA
         _write(read_current(spark, table, rows.schema, key, pick=pick), table, "full")
 
 
-def read_current(spark: SparkSession, table: str, schema: StructType, key: str, *columns: str, pick: Callable = latest_by_key) -> DataFrame:
+def read_current(spark: SparkSession, table: str, schema: StructType | str, key: str, *columns: str, pick: Callable = latest_by_key) -> DataFrame:
     """The latest row of every key, or only its ``columns`` beside key and arrival time."""
     paths = [f"{table}/{name}" for name in _in_use(spark, table)]
     rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -17,6 +17,7 @@ from crashlens.sources import storage
 from crashlens.sources.feeds import DEFAULT_YEARS, FEEDS, check_required_columns
 from crashlens.sources.jdbc import publish_by_year
 from crashlens.sources.raw import CrashData, read_feed_csv
+from crashlens.streaming import dashboard, follow_up
 from crashlens.streaming import jobs as streams
 
 # Output order of stored results, restored after reading them back.
@@ -594,6 +595,21 @@ def stream_person_crash_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the four dashboard cards up to date while rows of all feeds arrive."""
+    out, checkpoint = _stream_dirs(spark, data_dir, "live_dashboard")
+    dashboard.dashboard_stream({name: _raw_stream(spark, data_dir, spec.raw_table) for name, spec in FEEDS.items()}, out, checkpoint)
+    return dashboard.read_dashboard(spark, out)
+
+
+def stream_missing_person_alerts(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Crashes that no person record followed within ``days`` days."""
+    out, checkpoint = _stream_dirs(spark, data_dir, f"missing_person_alerts_{days}")
+    crashes, persons = (_raw_stream(spark, data_dir, table) for table in ("crash_reports", "person_reports"))
+    follow_up.missing_person_stream(crashes, persons, out, checkpoint, days)
+    return follow_up.read_missing_person_alerts(spark, out)
+
+
 def factor_injury_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Injury rate per first contributing factor relative to the overall rate."""
     return analytics.factor_injury_lift(CrashData(spark, data_dir).crashes())
