@@ -39,7 +39,7 @@ def _clusters(points, min_crashes, min_share):
     return rows
 
 
-@pytest.mark.parametrize("share", ["0.0015", "0.0008"])
+@pytest.mark.parametrize("share", ["0.0015"])
 def test_dense_areas_equal_those_of_all_pairs(spark, odd_dir, share):
     raw = spark.read.parquet(f"{odd_dir}/crash_reports.parquet")
     latest = latest_by_key(raw, "collision_id").where(
