@@ -10,7 +10,7 @@ emotional status.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.parse import hour_of_time
+from crashlens.sources import storage
 
 TRAIN_YEARS = (2012, 2021)
 SCORE_YEARS = (2022, 2023)
@@ -34,6 +35,18 @@ def _categorical_pipeline(categorical: list[str], numeric: list[str], label: str
     return Pipeline(stages=[hasher, model])
 
 
+def _fitted(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """The pipeline fitted on ``train``, as stored in the shared folder.
+
+    A model just fitted holds a summary of its training with the whole session in
+    it, which can't be sent to tasks once the session has observed a write.
+    The stored model has no summary.
+    """
+    path = storage.scratch(train.sparkSession, "model")
+    pipeline.fit(train).save(path)
+    return PipelineModel.load(path)
+
+
 def _fill(c: str):
     return F.coalesce(F.col(c), F.lit("(missing)"))
 
@@ -63,7 +76,7 @@ def scored_crashes(crashes: DataFrame) -> DataFrame:
                    "contr_f_vhc_3", "contr_f_vhc_4", "hour", "weekday", "month"]
     train = features.where(F.col("year").between(*TRAIN_YEARS))
     score = features.where(F.col("year").between(*SCORE_YEARS))
-    model = _categorical_pipeline(categorical, ["vehicle_slots"], "label").fit(train)
+    model = _fitted(_categorical_pipeline(categorical, ["vehicle_slots"], "label"), train)
     return model.transform(score).withColumn("probability", vector_to_array("probability")[1])
 
 
