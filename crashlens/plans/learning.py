@@ -110,7 +110,7 @@ def scored_persons(persons: DataFrame) -> DataFrame:
     categorical = ["person_type", "sex", "ejection", "safety_equip", "pos_in_vhc", "age_band", "hour", "weekday"]
     train = features.where(F.col("year").between(*TRAIN_YEARS))
     score = features.where(F.col("year").between(*SCORE_YEARS))
-    model = _categorical_pipeline(categorical, [], "label").fit(train)
+    model = _fitted(_categorical_pipeline(categorical, [], "label"), train)
     return model.transform(score).withColumn("probability", vector_to_array("probability")[1])
 
 
