@@ -12,7 +12,8 @@ work is split by a mark that equal strings share:
 3. Stretches with common marks meet by mark.  There, strings are sorted by bucket
    refinement: positions start in buckets of equal 8 bytes, and each round sorts
    them by the bucket of the position further on, reusing the last round's
-   buckets, until 50 bytes are told apart.
+   buckets, until 50 bytes are told apart.  This takes many times the memory of
+   the text, so each task sorts a slice of its marks at a time.
 4. Each chunk learns the smallest document that has each of its strings, and cuts
    what smaller documents have.
 
@@ -41,7 +42,9 @@ _HASHED = 20
 #: The fewest parts into which marks are dealt.
 _LEAST_PARTS = 256
 #: Text bytes for each part; more text is dealt into more parts.
-_PART_BYTES = 1 << 27
+_PART_BYTES = 1 << 26
+#: Text bytes whose strings are compared at a time; sorting them takes many times their size.
+_COMPARED_BYTES = 1 << 20
 #: Text bytes for each bucket of chunks, and the most buckets that a table may have.
 _BUCKET_BYTES = 1 << 25
 _MOST_BUCKETS = 100_000
@@ -73,6 +76,11 @@ def _mark_bits(total: int) -> tuple[int, int]:
     return bits, min(32, bits - parts.bit_length() + 1)
 
 
+def _slice_bits(total: int, bits: int, lower: int) -> int:
+    """Bits that tell apart the slices in which a part's strings are compared; equal strings share a slice."""
+    return min(lower, ((total >> (bits - lower)) // _COMPARED_BYTES).bit_length())
+
+
 def _marks(data: np.ndarray, bits: int) -> np.ndarray:
     """The mark of the string at each position, whether or not it is inside one text."""
     n, shifts = len(data), PASSAGE_BYTES - _HASHED
@@ -205,6 +213,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     chunks = stored_by(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunk", buckets, "passages_chunks")
     bits, lower = _mark_bits(total)
     shift, low = np.uint64(lower), np.uint64((1 << lower) - 1)
+    slice_bits = _slice_bits(total, bits, lower)
+    slices = np.arange((1 << slice_bits) + 1, dtype=np.uint64) << np.uint64(lower - slice_bits)
 
     def marks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,38 +257,49 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         np.maximum.at(most, code, ids[doc])
         bounds, part = _split((mark[heads] >> shift).astype(np.int64))
         inside, _ = _split((mark >> shift).astype(np.int64))
+        cuts = np.searchsorted(mark[heads], (part.astype(np.uint64) << shift)[:, None] + slices) - bounds[:-1, None]
         local = code - np.repeat(bounds[:-1], np.diff(inside))
         strings, edges = text_bytes(coded.dictionary)
         return pa.table({
             "chunk": pa.repeat(key[0], len(part)).cast(pa.int64()), "part": part,
             "strings": _squeezed(strings, edges[bounds]), "lengths": _squeezed(np.diff(edges).astype(np.int32), bounds),
             "least": _lists(least, bounds), "most": _lists(most, bounds),
+            "cuts": _lists(cuts.astype(np.int32).ravel(), np.arange(len(part) + 1) * len(slices)),
             "code": _squeezed(local.astype(np.int32), inside), "first": _squeezed(first.astype(np.int32), inside), "doc": _squeezed(doc.astype(np.int32), inside),
         })
 
     def smallest(key: tuple, table: pa.Table) -> pa.Table:
         lengths = [_loose(x, np.int32) for x in table["lengths"]]
-        counts = np.array([len(x) for x in lengths])
+        before = np.cumsum([0, *map(len, lengths)])
         length = np.concatenate(lengths).astype(np.int64)
+        at = np.cumsum(length) - length
         strings = np.concatenate([_loose(x, np.uint8) for x in table["strings"]])
-        coded = _substrings(strings, np.cumsum(length) - length, length).dictionary_encode()
-        code = np.array(coded.indices, np.int64)
-        firsts = np.full(len(coded.dictionary), _LAST)
-        np.minimum.at(firsts, code, np.array(table["least"].combine_chunks().flatten()))
-        stretch, begin, end, least = _smallest(coded.dictionary, firsts)
-        # Give the runs back to every chunk that has the stretch, if one of its documents is larger.
-        at = np.searchsorted(stretch, np.arange(len(firsts) + 1))
-        number = np.diff(at)[code]
-        asked = np.repeat(np.arange(len(code)), number)
-        run = np.repeat(at[code] - (np.cumsum(number) - number), number) + np.arange(len(asked))
-        useful = least[run] < np.array(table["most"].combine_chunks().flatten())[asked]
-        asked, run = asked[useful], run[useful]
-        row = np.repeat(np.arange(len(counts)), counts)[asked]
+        lowest, highest = (np.array(table[c].combine_chunks().flatten()) for c in ("least", "most"))
+        cuts = np.array(table["cuts"].combine_chunks().flatten()).reshape(-1, len(slices)) + before[:-1, None]
+        found = []
+        for begins, ends in zip(cuts.T, cuts.T[1:]):
+            here = np.concatenate([np.arange(a, b) for a, b in zip(begins, ends)])
+            coded = _substrings(strings, at[here], length[here]).dictionary_encode()
+            code = np.array(coded.indices, np.int64)
+            firsts = np.full(len(coded.dictionary), _LAST)
+            np.minimum.at(firsts, code, lowest[here])
+            stretch, begin, end, least = _smallest(coded.dictionary, firsts)
+            # Give the runs back to every chunk that has the stretch, if one of its documents is larger.
+            edges = np.searchsorted(stretch, np.arange(len(firsts) + 1))
+            number = np.diff(edges)[code]
+            asked = np.repeat(here, number)
+            run = np.repeat(edges[code] - (np.cumsum(number) - number), number) + np.arange(len(asked))
+            useful = least[run] < highest[asked]
+            asked, run = asked[useful], run[useful]
+            found.append((asked, begin[run].astype(np.int32), end[run].astype(np.int32), least[run]))
+        asked, begin, end, least = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(asked, kind="stable")
+        row = np.searchsorted(before, asked[order], side="right") - 1
         bounds, of = _split(row)
-        local = asked - (np.cumsum(counts) - counts)[row]
+        local = asked[order] - before[row]
         return pa.table({
             "of_chunk": np.array(table["chunk"])[of], "of_part": pa.repeat(key[0], len(of)).cast(pa.int64()), "run_code": _lists(local.astype(np.int32), bounds),
-            "begin": _lists(begin[run].astype(np.int32), bounds), "end": _lists(end[run].astype(np.int32), bounds), "smallest": _lists(least[run], bounds),
+            "begin": _lists(begin[order], bounds), "end": _lists(end[order], bounds), "smallest": _lists(least[order], bounds),
         })
 
     def cut(key: tuple, chunk: pa.Table, found: pa.Table) -> pa.Table:
@@ -310,10 +331,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     marks = chunks.select("chunk", "starts", "data").mapInArrow(marks_of, "part bigint, chunk bigint, marks binary")
     known = marks.groupBy("part").applyInArrow(common, "chunk bigint, part bigint, marks array<int>")
-    fields = "chunk bigint, part bigint, strings binary, lengths binary, least array<bigint>, most array<bigint>, code binary, first binary, doc binary"
+    fields = "chunk bigint, part bigint, strings binary, lengths binary, least array<bigint>, most array<bigint>, cuts array<int>, code binary, first binary, doc binary"
     meeting = stored(chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(stretches_of, fields), "passages-stretches")
     fields = "of_chunk bigint, of_part bigint, run_code array<int>, begin array<int>, end array<int>, smallest array<bigint>"
-    runs = meeting.select("part", "chunk", "strings", "lengths", "least", "most").groupBy("part").applyInArrow(smallest, fields)
+    runs = meeting.select("part", "chunk", "strings", "lengths", "least", "most", "cuts").groupBy("part").applyInArrow(smallest, fields)
     same = (F.col("chunk") == F.col("of_chunk")) & (F.col("part") == F.col("of_part"))
     found = meeting.select("chunk", "part", "code", "first", "doc").join(runs, same).drop("of_chunk", "of_part", "part")
     return chunks.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(

@@ -160,8 +160,16 @@ def test_packing_round_trip(docs, rows):
         assert at <= packing.CAPACITY
 
 
-@pytest.mark.parametrize("least_bytes", [0, 1 << 34, 1 << 42])
-def test_repeated_passages(docs, rows, monkeypatch, least_bytes):
+@pytest.mark.parametrize("total", [1 << 30, 1 << 34, 1 << 38, 1 << 42])
+def test_passages_are_compared_a_bounded_amount_at_a_time(total):
+    bits, lower = passages._mark_bits(total)
+    of_part = total >> (bits - lower)
+    assert of_part <= 1 << 26 and of_part >> passages._slice_bits(total, bits, lower) <= 1 << 20
+
+
+@pytest.mark.parametrize(("least_bytes", "compared_bytes"), [(0, 1 << 20), (1 << 34, 1 << 20), (1 << 42, 1 << 20), (0, 100)])
+def test_repeated_passages(docs, rows, monkeypatch, least_bytes, compared_bytes):
+    monkeypatch.setattr(passages, "_COMPARED_BYTES", compared_bytes)
     # Marks are laid out as for a corpus of at least so many bytes.
     layout = passages._mark_bits
     monkeypatch.setattr(passages, "_mark_bits", lambda total: layout(max(total, least_bytes)))
