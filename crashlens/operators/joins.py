@@ -26,8 +26,11 @@ def left_join_splitting_keys(
     A hash of ``split_by`` picks a left row's part, and each right row is
     repeated once for each part.  This suits a small right side with few rows
     for each key, and a left side in which one key may have a large share.
+
+    Repeated rows compress so well that they look small enough to broadcast, but
+    fill the driver's memory once unpacked, so the join asks for a merge.
     """
     dealt = left.withColumn("_left_part", F.pmod(F.xxhash64(split_by), F.lit(parts)).cast("int"))
     repeated = right.withColumn("_right_part", F.explode(F.array(*[F.lit(i) for i in range(parts)])))
     same = (F.col(left_key) == F.col(right_key)) & (F.col("_left_part") == F.col("_right_part"))
-    return dealt.join(repeated, same, "left").drop("_left_part", "_right_part")
+    return dealt.join(repeated.hint("merge"), same, "left").drop("_left_part", "_right_part")

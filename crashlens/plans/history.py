@@ -134,7 +134,7 @@ def crash_person_vehicle_wide(raw_persons: DataFrame, raw_vehicles: DataFrame, r
     crashes = latest_by_key(raw_crashes.select("collision_id", "borough", "crash_date", "landed_at"), "collision_id").select(
         F.col("collision_id").alias("c_id"), "borough", "crash_date"
     )
-    with_vehicle = left_join_spreading_nulls(persons, vehicles, "vehicle_id", "v_id", "unique_id")
+    with_vehicle = left_join_spreading_nulls(persons, vehicles.hint("merge"), "vehicle_id", "v_id", "unique_id")
     with_crash = left_join_splitting_keys(with_vehicle, crashes, "collision_id", "c_id", "unique_id")
     return with_crash.select(
         "unique_id", "collision_id", "person_type", "person_injury", "vehicle_id", "vehicle_type", "borough", "crash_date"

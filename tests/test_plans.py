@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
+from crashlens.operators.joins import left_join_splitting_keys
 from crashlens.plans import ingest, summaries
 from crashlens.sources.feeds import CRASHES
 from crashlens.sources.raw import CrashData
@@ -54,3 +55,11 @@ def test_overview_needs_no_join_between_feeds(spark, small_dir):
     plan = plan_of(summaries.dataset_overview(data.crashes(), data.vehicles(), data.persons()))
     assert "Join" not in plan
     assert "Union" in plan
+
+
+def test_repeated_rows_are_not_broadcast(spark):
+    left = spark.createDataFrame([(i, i % 3) for i in range(30)], "id bigint, k bigint")
+    right = spark.createDataFrame([(0, "a"), (1, "b")], "key bigint, name string")
+    joined = left_join_splitting_keys(left, right, "k", "key", "id")
+    assert joined.where("name is null").count() == 10 and joined.count() == 30
+    assert "Broadcast" not in plan_of(joined)
