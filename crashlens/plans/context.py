@@ -17,6 +17,15 @@ from crashlens.sources.feeds import DEFAULT_YEARS
 DAY_MICROS = 86_400_000_000
 #: How long and how far, in degrees of latitude and longitude, a crash may cause others.
 MINUTES, NORTH, EAST = 120, "0.01", "0.012"
+#: How many times as wide as those reaches the cells are in which crashes are compared.
+CELL_REACHES = 4
+#: What each side of a cell measures, and how far a crash reaches back and ahead on it.
+#: Distances are one percent wider than the reach, so that rounding never skips a cell.
+CELLS = {
+    "slot": ("minute", 0, MINUTES),
+    "y": ("lat", float(NORTH) * 1.01, float(NORTH) * 1.01),
+    "x": ("lon", float(EAST) * 1.01, float(EAST) * 1.01),
+}
 #: Corners of the served area.
 SOUTH_WEST, NORTH_EAST = ("40.45", "-74.3"), ("41.0", "-73.65")
 
@@ -98,27 +107,33 @@ def crash_condition_rates(raw_crashes: DataFrame, conditions: DataFrame) -> Data
     return total.select("weather", "light", hours.alias("hours"), "crashes", "injured", (F.col("crashes") / hours).alias("crashes_per_hour"))
 
 
+def _cell(axis: str, step: float, reach: float) -> Column:
+    return F.floor((F.col(axis).cast("double") + step) / (CELL_REACHES * reach))
+
+
+def _reached_cells(places: DataFrame) -> DataFrame:
+    """Each place and minute (as ``e``) in every cell that it reaches."""
+    copies = places.select(F.struct(*places.columns).alias("e"), "minute", "lat", "lon")
+    for name, (axis, back, reach) in CELLS.items():
+        copies = copies.withColumn(name, F.explode(F.sequence(_cell(axis, -back, reach), _cell(axis, reach, reach))))
+    return copies.select("e", *CELLS)
+
+
 def secondary_crashes(raw_crashes: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
     """Crashes that happened shortly after and close to earlier ones.
 
     Crashes at the same minute and place are joined as one.  Each meets the
     earlier ones of its own cell of a grid over time and place; earlier ones are
-    copied into the cells that they reach.
+    copied into the cells that they reach.  Cells are several reaches wide, so most
+    crashes stay in one.
     """
     minute = (F.unix_seconds(utc_wall_clock(parse_date("crash_date"), parse_time("crash_time"))) / 60).cast("bigint")
     crashes = _current(raw_crashes, "crash_date", "crash_time", "latitude", "longitude").where(F.year(parse_date("crash_date")).isin(list(years)))
     crashes = crashes.select("collision_id", minute.alias("minute"), _degrees("latitude").alias("lat"), _degrees("longitude").alias("lon"))
     crashes = crashes.where(F.col("minute").isNotNull() & _in_area("lat", "lon"))
-    # A cell is one percent wider than the reach, so that rounding never skips a cell.
-    spot = {
-        "slot": F.floor(F.col("minute") / MINUTES),
-        "y": F.floor(F.col("lat").cast("double") / (float(NORTH) * 1.01)),
-        "x": F.floor(F.col("lon").cast("double") / (float(EAST) * 1.01)),
-    }
-    places = crashes.groupBy("minute", "lat", "lon").agg(F.count("*").alias("n"), F.min("collision_id").alias("first")).withColumns(spot)
-    earlier = places.select(F.struct("minute", "lat", "lon", "n", "first").alias("e"), "slot", "y", "x")
-    for cell, reach in (("slot", (0, 1)), ("y", (-1, 0, 1)), ("x", (-1, 0, 1))):
-        earlier = earlier.withColumn(cell, F.explode(F.array(*[F.col(cell) + step for step in reach])))
+    places = crashes.groupBy("minute", "lat", "lon").agg(F.count("*").alias("n"), F.min("collision_id").alias("first"))
+    earlier = _reached_cells(places)
+    places = places.withColumns({name: _cell(axis, 0, reach) for name, (axis, _, reach) in CELLS.items()})
     close = (
         (F.col("minute") - F.col("e.minute")).between(1, MINUTES)
         & (F.abs(F.col("lat") - F.col("e.lat")) <= F.lit(NORTH).cast("decimal(4,3)"))

@@ -46,3 +46,8 @@ def test_condition_holds_until_the_next_row_over_days(spark):
     raw = spark.createDataFrame(rows, "collision_id bigint, crash_date string, crash_time string, number_of_persons_injured string, landed_at timestamp")
     got = {r["weather"]: tuple(r)[2:] for r in context.crash_condition_rates(raw, conditions).collect()}
     assert got == {None: (60.0, 2, 2, 2 / 60), "Clear": (6.0, 1, 2, 1 / 6)}
+
+
+def test_few_crashes_are_copied_to_compare_them(spark):
+    places = spark.range(4000).selectExpr("id * 37 as minute", "40.5 + id % 97 / 200 as lat", "-74.2 + id % 89 / 170 as lon", "1 as n", "id as first")
+    assert 4000 < context._reached_cells(places).count() < 4 * 4000
