@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: The most nodes whose ranks are sent to every executor.
+BROADCAST_NODES = 100_000
+
+
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
@@ -77,6 +81,9 @@ def pagerank(
     group ends in a checkpoint and one convergence check, so the driver
     waits once per group, not once per step.  With no dangling nodes the
     vector keeps summing to one.  Returns (node, rank).
+
+    Ranks of up to ``BROADCAST_NODES`` nodes are broadcast, so that a step moves
+    partial sums only; else every step shuffles the edges.
     """
     _ensure_checkpoint_dir(edges)
     directed = (
@@ -93,13 +100,12 @@ def pagerank(
 
     def step(ranks: DataFrame) -> DataFrame:
         spread = (
-            transitions.join(ranks.withColumnRenamed("node", "u"), "u")
+            transitions.join(ranks.withColumnRenamed("node", "u").hint("broadcast" if n <= BROADCAST_NODES else "merge"), "u")
             .groupBy(F.col("v").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("incoming"))
         )
-        return nodes.join(spread, "node", "left").select(
-            "node", (teleport + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank")
-        )
+        # Edges lead both ways, so every node has incoming ones.
+        return spread.select("node", (teleport + F.lit(damping) * F.col("incoming")).alias("rank"))
 
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     while True:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import normalized_or_null
+from crashlens.operators import graph
 from crashlens.plans import approximate, jobs, network
 from crashlens.sources.raw import CrashData
 
@@ -193,3 +194,12 @@ def test_equal_rows_are_sampled_one_by_one(spark):
     rows = spark.range(20_000).select(F.lit(1).alias("collision_id"), F.lit("2016").alias("crash_date"), F.lit("BRONX").alias("borough"), F.lit(0).alias("injured"), F.lit(0).alias("killed"))
     first = approximate.sample_crashes_by_borough(rows, 0.1, seed=3).count()
     assert 1800 < first < 2200 and first == approximate.sample_crashes_by_borough(rows.repartition(5), 0.1, seed=3).count()
+
+
+def test_ranks_agree_whether_broadcast_or_not(spark, monkeypatch):
+    edges = spark.createDataFrame([("a", "b", 3), ("b", "c", 1), ("c", "d", 2), ("a", "c", 5)], "src string, dst string, weight bigint")
+    ranks = []
+    for most in (graph.BROADCAST_NODES, 0):
+        monkeypatch.setattr(graph, "BROADCAST_NODES", most)
+        ranks.append({r["node"]: r["rank"] for r in graph.pagerank(edges).collect()})
+    assert ranks[0] == pytest.approx(ranks[1], rel=1e-9) and sum(ranks[0].values()) == pytest.approx(1)
