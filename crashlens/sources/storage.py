@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 WAREHOUSE_SETTING = "spark.crashlens.warehouse"
 # Version of the stored layout; a new layout never reads tables of an old one.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -9,8 +9,8 @@ checkpoint folder and writes with exactly-once effect:
   named by ``N`` (a ``batch=N`` partition, a ``version-N`` snapshot or a
   staged ``merges/batch=N`` change set) with overwrite, so a batch replayed
   after a failure rewrites the same place instead of adding to it;
-* stateful operators (windowed counts, joins) keep their state in
-  the checkpointed state store, so a restart resumes with it.
+* windowed counts keep their state in the checkpointed state store, so a
+  restart resumes with it.
 
 Queries run with ``availableNow`` triggers: each call processes what has
 arrived since the last run, in as many micro-batches as the source limits
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from crashlens.functions.parse import parse_date, try_parse_int, utc_date, utc_wall_clock
 from crashlens.operators.current import merge_current, read_current
 from crashlens.operators.versions import earliest_by_key
+from crashlens.sources import storage
 from crashlens.sources.feeds import CRASHES, DEFAULT_YEARS, typed_feed
 
 
@@ -146,34 +147,61 @@ def first_arrival_stream(stream: DataFrame, table: str, checkpoint: str, key: st
     _run(stream.writeStream.foreachBatch(lambda batch, _: merge_current(batch, table, key, pick=earliest_by_key)), checkpoint)
 
 
-def person_crash_join_stream(
-    persons: DataFrame, crashes: DataFrame, table_path: str, checkpoint: str, within_days: int = 30, parts: int = 16
-) -> None:
-    """Pairs of person and crash rows of one collision landing at most ``within_days`` apart.
+def _close_pairs(persons: DataFrame, crashes: DataFrame, within_days: int) -> DataFrame:
+    """Pairs of stored person and crash rows of one collision that landed close to each other.
 
-    A stream-stream inner join with a time-range condition.  Files can arrive
-    in any order, so no row is ever too late: both sides stay in the state
-    store, and every pair is found whenever its second row comes.  Persons are
-    dealt into ``parts`` by their id and each crash row goes to all of them, so
-    that the many persons of the catch-all collision number don't share one
-    state partition.
+    Rows meet by collision and span of time, since the catch-all collision number has very
+    many persons.  A span is several windows long, so most crash rows are in one or two.
     """
+    day = 86_400_000_000
+    # A day more than the window: days may have 25 hours in the session's time zone.
+    span = lambda days: F.floor((F.unix_micros("landed_at") + F.lit(days * day)) / F.lit(4 * (within_days + 1) * day))
     p = persons.select(
-        "unique_id", F.col("collision_id").alias("p_collision"), "person_injury", F.col("landed_at").alias("person_landed_at"),
-        F.pmod(F.xxhash64("unique_id"), F.lit(parts)).cast("int").alias("p_part"),
+        "unique_id", "collision_id", F.col("detail").alias("person_injury"), F.col("landed_at").alias("person_landed_at"), span(0).alias("span")
     )
     c = crashes.select(
-        F.col("collision_id").alias("c_collision"), "borough", F.col("landed_at").alias("crash_landed_at"),
-        F.explode(F.array(*[F.lit(i) for i in range(parts)])).alias("c_part"),
+        "collision_id", F.col("detail").alias("borough"), F.col("landed_at").alias("crash_landed_at"),
+        F.explode(F.sequence(span(-within_days - 1), span(within_days + 1))).alias("span"),
     )
     window = F.expr(f"INTERVAL {within_days} DAYS")
-    joined = p.join(
-        c,
-        (F.col("p_collision") == F.col("c_collision"))
-        & (F.col("p_part") == F.col("c_part"))
-        & (F.col("person_landed_at") >= F.col("crash_landed_at") - window)
-        & (F.col("person_landed_at") <= F.col("crash_landed_at") + window),
-    ).select(
-        "unique_id", F.col("p_collision").alias("collision_id"), "person_injury", "person_landed_at", "borough", "crash_landed_at"
+    close = F.col("person_landed_at").between(F.col("crash_landed_at") - window, F.col("crash_landed_at") + window)
+    return p.join(c, ["collision_id", "span"]).where(close).select(
+        "unique_id", "collision_id", "person_injury", "person_landed_at", "borough", "crash_landed_at"
+    )
+
+
+def person_crash_join_stream(persons: DataFrame, crashes: DataFrame, table_path: str, checkpoint: str, within_days: int = 30) -> None:
+    """Pairs of person and crash rows of one collision landing at most ``within_days`` apart.
+
+    Files can arrive in any order, so no row is ever too late: each micro-batch stores its
+    rows once, beside the checkpoint, and joins them with each other and with the earlier
+    ones that landed around the same time.  So every pair is found whenever its second row
+    comes.  At the end of a run, the new pairs are appended to the table (file sink).
+    """
+    spark = persons.sparkSession
+    arrivals, pairs = f"{checkpoint}/arrivals", f"{checkpoint}/pairs"
+    rows = persons.select(F.lit("persons").alias("feed"), "unique_id", "collision_id", F.col("person_injury").alias("detail"), "landed_at").unionByName(
+        crashes.select(F.lit("crashes").alias("feed"), "collision_id", F.col("borough").alias("detail"), "landed_at"), allowMissingColumns=True
     )
-    _run(joined.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint)
+    stored = T.StructType([*rows.schema.fields, T.StructField("batch", T.LongType())])
+
+    def match(batch: DataFrame, number: int) -> None:
+        _write_batch(batch, arrivals, number)
+        known = batch.sparkSession.read.schema(stored).parquet(arrivals)
+        of = lambda feed, when: known.where((F.col("feed") == feed) & when)
+        new = F.col("batch") == number
+        found = _close_pairs(of("persons", new), of("crashes", new), within_days)
+        reach = F.lit((within_days + 1) * 86_400_000_000)
+        spans = known.where(new).select((F.unix_micros(F.min("landed_at")) - reach).alias("start"), (F.unix_micros(F.max("landed_at")) + reach).alias("end"))
+        start, end = spans.first() if number else (None, None)
+        if start is not None:
+            around = (F.col("batch") < number) & F.col("landed_at").between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
+            found = found.unionByName(_close_pairs(of("persons", new), of("crashes", around), within_days))
+            found = found.unionByName(_close_pairs(of("persons", around), of("crashes", new), within_days))
+        _write_batch(found, pairs, number)
+
+    _run(rows.writeStream.foreachBatch(match), f"{checkpoint}/matching")
+    if storage.path_exists(spark, pairs):
+        schema = _close_pairs(*[spark.createDataFrame([], rows.schema)] * 2, within_days).schema
+        found = feed_stream(spark, pairs, "*.parquet", schema).select(*schema.names)
+        _run(found.writeStream.format("parquet").option("path", table_path).outputMode("append"), f"{checkpoint}/delivery")

@@ -155,3 +155,19 @@ def test_person_crash_join_stream(spark, small_dir, arrivals):
         & (F.abs(F.unix_seconds(F.col("p.landed_at")) - F.unix_seconds(F.col("c.landed_at"))) <= 30 * 86400),
     ).select("p.unique_id", "p.collision_id", "p.person_injury", F.col("p.landed_at"), "c.borough", F.col("c.landed_at"))
     assert_same_rows(got, expected.collect())
+
+
+def test_joined_streams_keep_each_row_once(spark, small_dir, arrivals):
+    """What is stored doesn't multiply, and a run without new files adds no pair."""
+    table, checkpoint = outputs()
+    for _ in range(2):
+        persons, crashes = (
+            streams.feed_stream(spark, os.path.dirname(arrivals[name][0]), "*.parquet", spark.read.parquet(arrivals[name][0]).schema, 2)
+            for name in ("person_reports", "crash_reports")
+        )
+        streams.person_crash_join_stream(persons, crashes, table, checkpoint)
+    raw = {name: spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("person_reports", "crash_reports")}
+    assert spark.read.parquet(f"{checkpoint}/arrivals").count() == sum(rows.count() for rows in raw.values())
+    p, c = raw["person_reports"].alias("p"), raw["crash_reports"].alias("c")
+    near = F.abs(F.unix_micros("p.landed_at") - F.unix_micros("c.landed_at")) <= 30 * 86_400_000_000
+    assert spark.read.parquet(table).count() == p.join(c, (F.col("p.collision_id") == F.col("c.collision_id")) & near).count()
