@@ -57,3 +57,13 @@ def test_a_chain_and_its_edge(spark):
     raw = spark.createDataFrame(rows, "collision_id bigint, latitude string, longitude string, landed_at string").selectExpr("* except(landed_at)", "timestamp(landed_at) landed_at")
     assert [tuple(r) for r in areas.dense_crash_areas(raw).collect()] == [(0, 11, 11, 40.7, 40.708, -74.0, -74.0)]
     assert areas.dense_crash_areas(raw.limit(0)).count() == 0
+
+
+def test_cells_decide_for_most_places(spark):
+    """Counts of whole cells bound the crashes near a place, so few places of a crowded spot are compared one by one."""
+    made_up = np.random.default_rng(7).normal(0, areas.REACH, (4000, 2)).astype(np.int64) + 40 * areas.NORTH
+    places = spark.createDataFrame([(*map(int, at), 1) for at in made_up], "y bigint, x bigint, n bigint")
+    found = places.select("y", "x", areas._cell("y", 32).alias("row"), areas._cell("x", 32).alias("column")).join(areas._crashes_around(places, 32), ["row", "column"]).collect()
+    near = {tuple(at): int(((made_up - at).astype(float) ** 2).sum(axis=1).__le__(float(areas.REACH) ** 2).sum()) for at in made_up}
+    assert len(found) == 4000 and all(r.sure <= near[r.y, r.x] <= r.most for r in found)
+    assert sum(r.sure < 1000 <= r.most for r in found) < 800
