@@ -112,11 +112,14 @@ def _cell(axis: str, step: float, reach: float) -> Column:
 
 
 def _reached_cells(places: DataFrame) -> DataFrame:
-    """Each place and minute (as ``e``) in every cell that it reaches."""
-    copies = places.select(F.struct(*places.columns).alias("e"), "minute", "lat", "lon")
+    """Each place and minute in every cell that it reaches, its columns named ``e_...``.
+
+    They are no struct: Spark loses fields of one when only the rows of the result are counted.
+    """
+    copies = places.select("*", *[F.col(c).alias(f"e_{c}") for c in places.columns])
     for name, (axis, back, reach) in CELLS.items():
         copies = copies.withColumn(name, F.explode(F.sequence(_cell(axis, -back, reach), _cell(axis, reach, reach))))
-    return copies.select("e", *CELLS)
+    return copies.select(*[f"e_{c}" for c in places.columns], *CELLS)
 
 
 def secondary_crashes(raw_crashes: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
@@ -135,14 +138,14 @@ def secondary_crashes(raw_crashes: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
     earlier = _reached_cells(places)
     places = places.withColumns({name: _cell(axis, 0, reach) for name, (axis, _, reach) in CELLS.items()})
     close = (
-        (F.col("minute") - F.col("e.minute")).between(1, MINUTES)
-        & (F.abs(F.col("lat") - F.col("e.lat")) <= F.lit(NORTH).cast("decimal(4,3)"))
-        & (F.abs(F.col("lon") - F.col("e.lon")) <= F.lit(EAST).cast("decimal(4,3)"))
+        (F.col("minute") - F.col("e_minute")).between(1, MINUTES)
+        & (F.abs(F.col("lat") - F.col("e_lat")) <= F.lit(NORTH).cast("decimal(4,3)"))
+        & (F.abs(F.col("lon") - F.col("e_lon")) <= F.lit(EAST).cast("decimal(4,3)"))
     )
-    latest = F.min(F.struct((F.col("minute") - F.col("e.minute")).alias("after"), F.col("e.first").alias("id")))
+    latest = F.min(F.struct((F.col("minute") - F.col("e_minute")).alias("after"), F.col("e_first").alias("id")))
     followed = (
         places.drop("n", "first").join(earlier, ["slot", "y", "x"]).where(close)
-        .groupBy("minute", "lat", "lon").agg(latest.alias("primary"), F.sum("e.n").alias("earlier_crashes"))
+        .groupBy("minute", "lat", "lon").agg(latest.alias("primary"), F.sum("e_n").alias("earlier_crashes"))
     )
     return crashes.join(followed, ["minute", "lat", "lon"]).select(
         "collision_id", F.col("primary.id").alias("primary_id"), F.col("primary.after").cast("int").alias("minutes_after"), "earlier_crashes"

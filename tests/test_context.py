@@ -35,6 +35,12 @@ def test_secondary_crashes_equal_a_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, context.secondary_crashes(raw).collect())) == expected
 
 
+def test_secondary_crashes_can_be_counted_without_reading_them(spark):
+    rows = [(1, "01/01/2020", "12:00", "40.7", "-74.0", LANDED), (2, "01/01/2020", "12:30", "40.7", "-74.0", LANDED)]
+    raw = spark.createDataFrame(rows, "collision_id bigint, crash_date string, crash_time string, latitude string, longitude string, landed_at timestamp")
+    assert context.secondary_crashes(raw).count() == 1
+
+
 def test_condition_holds_until_the_next_row_over_days(spark):
     log = [
         (1, dt.datetime(2020, 1, 1, 12), "Rain", "Dark"), (2, dt.datetime(2020, 1, 1, 12), None, "Dark"),
